@@ -18,6 +18,7 @@ from retentio.operators import approx, cohorts, entities, facts, insights, stagi
 from retentio.operators import customers as cust
 from retentio.plans.warehouse import Warehouse, layer_row_counts
 from retentio.schemas import RAW_COLUMNS
+from retentio.sources import csv_export
 from retentio.sources.tables import read_table, save_table, warehouse_path
 
 
@@ -396,3 +397,43 @@ def business_question_report(spark: SparkSession, data_dir: str,
     counts = layer_row_counts(stored)
     return counts.select(F.col("table_name").alias("question"),
                          F.col("row_count").alias("answer_rows"))
+
+
+# Landed CSV files
+
+def _csv_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    files = read_table(spark, data_dir, "csv_files")
+    return files, csv_export.parse_records(files)
+
+
+def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All CSV records as raw lines; the load fails on any ragged record."""
+    _, records = _csv_records(spark, data_dir)
+    return _store(spark, "csv_ingest", "raw_lines", csv_export.strict_records(records))
+
+
+def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good CSV records as raw lines; ragged records go to a quarantine table."""
+    _, records = _csv_records(spark, data_dir)
+    target = warehouse_path(spark, "csv_ingest_quarantine")
+    parsed = save_table(records, os.path.join(target, "parsed_records"))
+    save_table(csv_export.ragged_records(parsed), os.path.join(target, "quarantined_records"))
+    return save_table(csv_export.good_records(parsed), os.path.join(target, "raw_lines"))
+
+
+def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: data records and ragged records."""
+    files, records = _csv_records(spark, data_dir)
+    return csv_export.file_audit(files, records)
+
+
+def csv_warehouse_build(spark: SparkSession, data_dir: str,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Landed CSV files to the customer summary, storing every layer."""
+    _, records = _csv_records(spark, data_dir)
+    target = warehouse_path(spark, "csv_warehouse_build", warehouse_dir)
+    parsed = save_table(records, os.path.join(target, "parsed_records"))
+    save_table(csv_export.ragged_records(parsed), os.path.join(target, "quarantined_records"))
+    lines = csv_export.good_records(parsed)
+    tables = Warehouse(lines).build(target)
+    return tables["behavior_summary"]

@@ -437,3 +437,37 @@ def csv_warehouse_build(spark: SparkSession, data_dir: str,
     lines = csv_export.good_records(parsed)
     tables = Warehouse(lines).build(target)
     return tables["behavior_summary"]
+
+
+# Models
+
+CHURN_CUTOFF = dt.date(2024, 6, 30)
+
+
+def churn_propensity_model(spark: SparkSession, data_dir: str,
+                           cutoff: dt.date = CHURN_CUTOFF) -> DataFrame:
+    """Churn probability in the 90 days after `cutoff`; stores the fitted model."""
+    from retentio.operators import models
+
+    scored, model = models.churn_propensity(warehouse(spark, data_dir).facts, cutoff)
+    model.write().overwrite().save(os.path.join(
+        warehouse_path(spark, "churn_propensity_model"), "model"))
+    return scored
+
+
+def customer_value_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Behavioural KMeans clusters on recency, frequency and monetary value."""
+    from retentio.operators import models
+
+    clusters, model = models.value_clusters(warehouse(spark, data_dir).facts, k)
+    model.write().overwrite().save(os.path.join(
+        warehouse_path(spark, "customer_value_clusters"), "model"))
+    return clusters
+
+
+def next_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted next order date for each Active customer."""
+    from retentio.operators import models
+
+    w = warehouse(spark, data_dir)
+    return models.next_order_forecast(w.facts, w.dimension)

@@ -18,9 +18,13 @@ _AMOUNT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _AMOUNT_HEAD = r"^([+-]?[0-9]+(\.[0-9]{1,3})?)"
 
 
+# Characters counted as white space around a value.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_day_month_year(c: Column) -> Column:

@@ -15,18 +15,16 @@ from retentio.functions.parsing import STAGED_PARSERS
 from retentio.schemas import RAW_COLUMNS
 
 
-def _bad_flags(cols: dict[str, Column]) -> Column:
-    """Comma-joined names, in column order, of non-NULL texts that did not parse."""
-    parts = [
-        F.when(cols[name].isNotNull() & parser(cols[name]).isNull(), F.lit(name))
-        for name, parser in STAGED_PARSERS.items()
-    ]
+def _flags_from(raw_text: dict[str, Column], parsed: dict[str, Column]) -> Column:
+    parts = [F.when(raw_text[c].isNotNull() & parsed[c].isNull(), F.lit(c))
+             for c in STAGED_PARSERS]
     return F.concat_ws(",", *parts)
 
 
 def bad_columns(raw: DataFrame) -> Column:
-    """The `bad_columns` value of each raw line."""
-    return _bad_flags({c: F.col(c) for c in RAW_COLUMNS})
+    """The `bad_columns` value of each raw line, parsing each column afresh."""
+    return _flags_from({c: F.col(c) for c in STAGED_PARSERS},
+                       {c: p(F.col(c)) for c, p in STAGED_PARSERS.items()})
 
 
 def stage_lines(raw: DataFrame) -> DataFrame:
@@ -34,14 +32,19 @@ def stage_lines(raw: DataFrame) -> DataFrame:
 
     Text columns pass through untouched (no trimming, empty stays empty).
     Columns of `raw` beyond the 21, such as batch_id and loaded_at, follow
-    them unchanged.
+    them unchanged. Each value is parsed once: a first projection keeps the
+    text beside the parsed value and a second one compares them. Spark keeps
+    the two projections apart because merging them would parse twice.
     """
-    typed = [
-        STAGED_PARSERS[c](F.col(c)).alias(c) if c in STAGED_PARSERS else F.col(c)
-        for c in RAW_COLUMNS
-    ]
-    extra = [F.col(c) for c in raw.columns if c not in RAW_COLUMNS]
-    return raw.select(*typed, *extra, bad_columns(raw).alias("bad_columns"))
+    extra = [c for c in raw.columns if c not in RAW_COLUMNS]
+    first = raw.select(
+        *[STAGED_PARSERS[c](F.col(c)).alias(c) if c in STAGED_PARSERS else F.col(c)
+          for c in RAW_COLUMNS],
+        *[F.col(c) for c in extra],
+        *[F.col(c).alias(f"_text_{c}") for c in STAGED_PARSERS])
+    flags = _flags_from({c: F.col(f"_text_{c}") for c in STAGED_PARSERS},
+                        {c: F.col(c) for c in STAGED_PARSERS})
+    return first.select(*RAW_COLUMNS, *extra, flags.alias("bad_columns"))
 
 
 def stage_lines_strict(raw: DataFrame) -> DataFrame:

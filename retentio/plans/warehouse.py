@@ -38,13 +38,25 @@ class Warehouse:
     """
 
     def __init__(self, raw: DataFrame, count_lines_once: bool = False,
-                 as_of: dt.date | str | Column | None = None, use_anchor: bool = True):
+                 as_of: dt.date | str | Column | None = None, use_anchor: bool = True,
+                 materialize: bool = True):
         self.raw = raw
         self.count_lines_once = count_lines_once
         self.as_of = as_of
         self.use_anchor = use_anchor
+        self.materialize = materialize
         self._stored: dict[str, DataFrame] = {}
 
+    def _reuse(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a layer that later plans read more than once.
+
+        Order totals feed both levels of the fact sequencing, and facts feed
+        the anchor, dimension and summary; without this each reader would
+        recompute them from the raw lines. The checkpoint is written to the
+        shared checkpoint folder, so it survives the loss of an executor.
+        """
+        return df.checkpoint(eager=True) if self.materialize else df
+
     def _layer(self, name: str, build) -> DataFrame:
         stored = self._stored.get(name)
         return stored if stored is not None else build()
@@ -76,11 +88,13 @@ class Warehouse:
             if self.count_lines_once:
                 return totals.order_totals_by_line(self.staged)
             return totals.order_totals(self.staged)
-        return self._layer("order_totals", build)
+        stored = self._stored.get("order_totals")
+        return stored if stored is not None else self._reuse(build())
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self._layer("fact_customer_orders", lambda: facts.sequence_orders(self.totals))
+        stored = self._stored.get("fact_customer_orders")
+        return stored if stored is not None else self._reuse(facts.sequence_orders(self.totals))
 
     @cached_property
     def anchor(self) -> DataFrame:

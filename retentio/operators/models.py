@@ -123,16 +123,16 @@ def next_order_forecast(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Predicted next order date for each Active customer.
 
     Customers with past gaps use their own exact mean gap, rounded to whole
-    days; single-order customers use the median gap of all customers with
-    gaps (an approximate percentile, computed in one distributed pass).
+    days; single-order customers use the median of the customers' mean gaps
+    (an approximate percentile, so every customer weighs the same).
     """
     gaps = facts.filter(F.col("customer_id").isNotNull())
     own = gaps.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         rounded_mean(F.sum("days_since_last_order"), F.count("days_since_last_order"), 0, 12,
                      input_scale=0).alias("mean_gap"))
-    typical = gaps.filter(F.col("days_since_last_order").isNotNull()).agg(
-        F.percentile_approx("days_since_last_order", 0.5, 10_000)).scalar()
+    typical = own.filter(F.col("mean_gap").isNotNull()).agg(
+        F.percentile_approx(F.col("mean_gap").cast("int"), 0.5, 10_000)).scalar()
     active = dimension.filter(F.col("customer_status") == "Active").select("customer_id").distinct()
     basis = F.when(F.col("mean_gap").isNotNull(), F.lit("own gaps")).otherwise(
         F.lit("typical gap"))

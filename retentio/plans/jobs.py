@@ -471,3 +471,15 @@ def next_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     w = warehouse(spark, data_dir)
     return models.next_order_forecast(w.facts, w.dimension)
+
+
+def probabilistic_ltv_model(spark: SparkSession, data_dir: str,
+                            horizon_weeks: float = 52.0) -> DataFrame:
+    """Expected purchases and revenue per customer over the next `horizon_weeks`."""
+    from retentio.operators import lifetime
+
+    history = lifetime.purchase_history(warehouse(spark, data_dir).facts).checkpoint()
+    params = lifetime.fit(history)
+    target = warehouse_path(spark, "probabilistic_ltv_model")
+    spark.createDataFrame([params]).write.mode("overwrite").json(os.path.join(target, "params"))
+    return lifetime.score(history, params, horizon_weeks)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.operators.entities import extract_orders
-from retentio.schemas import DISCOUNT_AMOUNT_TYPE, REVENUE_TYPE, TOTALS_COLUMNS
+from retentio.schemas import DISCOUNT_AMOUNT_TYPE, ORDER_COLUMNS, REVENUE_TYPE, TOTALS_COLUMNS
 
 
 def _keyed_lines(staged: DataFrame) -> DataFrame:
@@ -41,7 +41,14 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def order_totals(staged: DataFrame) -> DataFrame:
-    """Order totals with the header and item fan-out of the classic join."""
+    """Order totals with the header and item fan-out of the classic join.
+
+    Every grouping and join below is keyed by order_id plus other columns,
+    so the lines are shuffled once by order_id and every later step reuses
+    that partitioning instead of shuffling again.
+    """
+    needed = ["customer_id", "product_id", "sales", "quantity", "discount", "profit"]
+    staged = staged.select(*{c: None for c in ORDER_COLUMNS + needed}).repartition("order_id")
     lines = _keyed_lines(staged)
     item_sums = lines.groupBy("order_id", "product_id").agg(
         F.sum("sales").alias("s_sales"),

@@ -18,7 +18,7 @@ def record(*fields):
 
 def brute_parse(body: str):
     """Character-by-character reading of the export format, as a reference."""
-    if body.startswith("﻿"):
+    if body.startswith("\ufeff"):
         body = body[1:]
     records, fields, field, quoted, in_quotes, i = [], [], "", False, False, 0
     started = False
@@ -59,7 +59,7 @@ def brute_parse(body: str):
 FILES = [
     (1, "\r\n".join([HEADER, record("1", '"a, b"', *["x"] * 19),
                      record("2", '"say ""hi"""', '""', *[""] * 18)]) + "\r\n"),
-    (2, "﻿" + "\n".join([HEADER, record("3", '"two\nlines"', *["y"] * 19),
+    (2, "\ufeff" + "\n".join([HEADER, record("3", '"two\nlines"', *["y"] * 19),
                               record(*["z"] * 20), record(*["w"] * 22)])),
     (3, HEADER + "\n"),
     (4, ""),
@@ -105,3 +105,20 @@ def test_landed_files_parse_like_brute_force(spark, data_root):
     got = {(r.file_id, r.record_no): list(r.fields) for r in got.collect()}
     want = {(fid, i + 1): rec for fid, body in bodies for i, rec in enumerate(brute_parse(body))}
     assert got == want
+
+
+def test_reading_export_files_from_a_folder(spark, scratch):
+    from golden import GOLDEN_CSV, golden_rows
+
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write(GOLDEN_CSV.replace("\n", "\r\n"))
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write(FILES[1][1])
+    lines = csv_export.read_sales_csv(spark, folder, strict=False)
+    got = sorted(tuple(r) for r in lines.collect())
+    want = sorted(golden_rows() + [tuple(r) for r in brute_parse(FILES[1][1]) if len(r) == 21])
+    assert got == want
+    with pytest.raises(Exception, match="wrong field count"):
+        csv_export.read_sales_csv(spark, folder).collect()

@@ -1,9 +1,9 @@
 """Monthly cohorts, monthly activity and churn trends over the facts.
 
-All of these group facts by customer or by month. Per-customer values are
-aggregated first (partial aggregation on every task), so a customer with a
-large share of the orders never lands in one task; the month-level tables
-are bounded by the calendar, not by the data.
+All of these group facts by customer or by month. Facts are first reduced
+to one row per customer and month (partial aggregation on every task), so a
+customer with a large share of the orders never lands in one task; the
+month-level tables are bounded by the calendar, not by the data.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.functions.numeric import rounded_percent
+from retentio.functions.numeric import rounded_percent, rounded_ratio
 from retentio.schemas import LTV_TYPE
 
 
@@ -23,20 +23,24 @@ def _months_between(start: str, end: str):
     return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)).cast("int")
 
 
-def _with_cohort(facts: DataFrame) -> DataFrame:
-    dated = _dated(facts)
-    cohorts = dated.groupBy("customer_id").agg(
-        F.trunc(F.min("order_date"), "month").alias("cohort_month"))
-    return (dated.join(cohorts, "customer_id")
-            .withColumn("order_month", F.trunc("order_date", "month"))
+def _customer_months(facts: DataFrame) -> DataFrame:
+    """One row per (customer, order month) with its facts, revenue and cohort.
+
+    Facts are first reduced to customer-months (partial aggregation), so the
+    window that finds each customer's first month sees at most one row per
+    calendar month per customer, however many orders a customer has.
+    """
+    per_month = _dated(facts).groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("order_revenue").alias("rev"))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    return (per_month.withColumn("cohort_month", first)
             .withColumn("months_since", _months_between("cohort_month", "order_month")))
 
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
     """Per cohort month and months since: buyers, cohort size and retention %."""
-    tagged = _with_cohort(facts)
-    buyers = (tagged.select("cohort_month", "months_since", "customer_id").distinct()
-              .groupBy("cohort_month", "months_since")
+    buyers = (_customer_months(facts).groupBy("cohort_month", "months_since")
               .agg(F.count(F.lit(1)).alias("buyers")))
     sizes = buyers.filter(F.col("months_since") == 0).select(
         "cohort_month", F.col("buyers").alias("cohort_size"))
@@ -47,15 +51,33 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
 
 def cohort_revenue(facts: DataFrame) -> DataFrame:
     """Per cohort month and months since: customers, orders and revenue."""
-    tagged = _with_cohort(facts)
-    per_customer = tagged.groupBy("cohort_month", "months_since", "customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("order_revenue").alias("rev"))
-    return per_customer.groupBy("cohort_month", "months_since").agg(
+    return _customer_months(facts).groupBy("cohort_month", "months_since").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("n").cast("bigint").alias("orders"),
         F.sum("rev").cast(LTV_TYPE).alias("revenue"))
 
 
+def lifetime_value_curve(facts: DataFrame) -> DataFrame:
+    """Cumulative revenue per cohort customer by months since the first order.
+
+    Per (cohort_month, months_since): the cohort's size, its revenue that
+    month, the running revenue up to that month, and the running revenue per
+    cohort customer, to 2 places. The running sum is a window over one
+    cohort's months, a table bounded by the calendar.
+    """
+    per_month = cohort_revenue(facts)
+    sizes = (per_month.filter(F.col("months_since") == 0)
+             .select("cohort_month", F.col("customers").alias("cohort_size")))
+    upto = (Window.partitionBy("cohort_month").orderBy("months_since")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    running = per_month.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "revenue",
+        F.sum("revenue").over(upto).cast(LTV_TYPE).alias("cumulative_revenue"))
+    return running.select(
+        "*", rounded_ratio(F.col("cumulative_revenue"), F.col("cohort_size"), 2, 30)
+        .alias("cumulative_revenue_per_customer"))
+
+
 def monthly_active_customers(facts: DataFrame) -> DataFrame:
     """Per month: active customers, first-time customers, orders and revenue."""
     dated = _dated(facts).withColumn("month", F.trunc("order_date", "month"))

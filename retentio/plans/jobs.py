@@ -328,6 +328,11 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_revenue(warehouse(spark, data_dir).facts)
 
 
+def customer_lifetime_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue per cohort customer by months since the first order."""
+    return cohorts.lifetime_value_curve(warehouse(spark, data_dir).facts)
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: active and new customers, orders and revenue."""
     return cohorts.monthly_active_customers(warehouse(spark, data_dir).facts)

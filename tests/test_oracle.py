@@ -62,6 +62,7 @@ CASES = [
     (jobs.cohort_retention, sql.COHORT_RETENTION_SQL),
     (jobs.cohort_revenue, sql.COHORT_REVENUE_SQL),
     (jobs.monthly_active_customers, sql.MONTHLY_ACTIVE_SQL),
+    (jobs.customer_lifetime_curve, sql.LIFETIME_CURVE_SQL),
     (jobs.churn_snapshots, sql.CHURN_SNAPSHOTS_SQL),
     (jobs.warehouse_build, sql.WAREHOUSE_BUILD_SQL),
     (jobs.business_question_report, sql.BUSINESS_QUESTION_REPORT_SQL),

@@ -74,7 +74,7 @@ def customer_profile(customers: DataFrame, facts: DataFrame,
                      high: int = HIGH_VALUE, mid: int = MID_VALUE) -> DataFrame:
     """Dimension rows with every per-customer figure the later layers need.
 
-    The reference date is the dataset anchor by default; with
+    The as-of date is the dataset anchor by default; with
     use_anchor=False it is `as_of` (the current date when None). Orders after
     that date are not excluded.
     """

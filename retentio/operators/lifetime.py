@@ -9,7 +9,7 @@ a customer drop out after each purchase with a beta(a, b) probability.
 Fitting happens in Spark: customers are grouped into a histogram of
 (x, t_x, T) — bounded by the calendar, not by the number of customers — and
 the log-likelihood of many candidate parameter sets is evaluated in one
-aggregation over that histogram. The driver only keeps the candidates'
+aggregation over that histogram. The Spark driver only keeps the candidates'
 totals and picks the next candidates (a cross-entropy search in log space).
 Scores are closed-form column expressions per customer.
 """
@@ -105,7 +105,7 @@ def score(history: DataFrame, params: dict[str, float], horizon_weeks: float = 5
 
     P(alive) is the model's closed form. Expected purchases use the
     posterior purchase rate (r + x) / (alpha + T) and the posterior dropout
-    probability a / (a + b + x - 1) per purchase, with dropout treated as a
+    probability a / (a + b + x) per purchase, with dropout treated as a
     continuous hazard over the horizon.
     """
     r, alpha, a, b = (F.lit(params[k]) for k in ("r", "alpha", "a", "b"))

@@ -17,7 +17,7 @@ def record(*fields):
 
 
 def brute_parse(body: str):
-    """Character-by-character reading of the export format, as a reference."""
+    """Character-by-character reading of the export format, as an independent check."""
     if body.startswith("\ufeff"):
         body = body[1:]
     records, fields, field, quoted, in_quotes, i = [], [], "", False, False, 0

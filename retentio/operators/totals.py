@@ -48,7 +48,10 @@ def order_totals(staged: DataFrame) -> DataFrame:
     that partitioning instead of shuffling again.
     """
     needed = ["customer_id", "product_id", "sales", "quantity", "discount", "profit"]
-    staged = staged.select(*{c: None for c in ORDER_COLUMNS + needed}).repartition("order_id")
+    # Lines without an order id pair with nothing; dropping them before the
+    # shuffle keeps them from piling up in one partition.
+    staged = (staged.select(*{c: None for c in ORDER_COLUMNS + needed})
+              .filter(F.col("order_id").isNotNull()).repartition("order_id"))
     lines = _keyed_lines(staged)
     item_sums = lines.groupBy("order_id", "product_id").agg(
         F.sum("sales").alias("s_sales"),

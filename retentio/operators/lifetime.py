@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentio.sources.tables import checkpointed
+
 WEEK_DAYS = 7.0
 _HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 
@@ -71,7 +73,7 @@ def fit(history: DataFrame, rounds: int = 12, population: int = 48,
     Each round evaluates `population` candidates in one Spark aggregation
     over the (x, t_x, T) histogram.
     """
-    hist = history.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    hist = checkpointed(history.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n")))
     rng = np.random.default_rng(seed)
     mean = np.log(np.array([1.0, 10.0, 1.0, 3.0]))
     spread = np.full(4, 1.5)

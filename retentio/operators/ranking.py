@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.sources.tables import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition position in 33 bits
 
 
@@ -39,7 +41,7 @@ def _ranked_with_total(df: DataFrame, order: list[Column], rank_col: str,
     # Materialise once in the shared checkpoint folder: the per-partition
     # counts and the ranks must read the very same partitioning, and later
     # steps must not recompute the input.
-    ided = ided.checkpoint(eager=True)
+    ided = checkpointed(ided)
     ided = ided.select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),

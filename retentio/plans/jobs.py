@@ -19,7 +19,7 @@ from retentio.operators import customers as cust
 from retentio.plans.warehouse import Warehouse, layer_row_counts
 from retentio.schemas import RAW_COLUMNS
 from retentio.sources import csv_export
-from retentio.sources.tables import read_table, save_table, warehouse_path
+from retentio.sources.tables import checkpointed, read_table, save_table, warehouse_path
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +483,7 @@ def probabilistic_ltv_model(spark: SparkSession, data_dir: str,
     """Expected purchases and revenue per customer over the next `horizon_weeks`."""
     from retentio.operators import lifetime
 
-    history = lifetime.purchase_history(warehouse(spark, data_dir).facts).checkpoint()
+    history = checkpointed(lifetime.purchase_history(warehouse(spark, data_dir).facts))
     params = lifetime.fit(history)
     target = warehouse_path(spark, "probabilistic_ltv_model")
     spark.createDataFrame([params]).write.mode("overwrite").json(os.path.join(target, "params"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from retentio.operators import customers as cust
 from retentio.operators import entities, facts, staging, totals
 from retentio.schemas import RAW_COLUMNS
-from retentio.sources.tables import save_table
+from retentio.sources.tables import checkpointed, save_table
 
 # Stored tables of a full build, in dependency order.
 LAYER_NAMES = [
@@ -55,7 +55,7 @@ class Warehouse:
         recompute them from the raw lines. The checkpoint is written to the
         shared checkpoint folder, so it survives the loss of an executor.
         """
-        return df.checkpoint(eager=True) if self.materialize else df
+        return checkpointed(df) if self.materialize else df
 
     def _layer(self, name: str, build) -> DataFrame:
         stored = self._stored.get(name)

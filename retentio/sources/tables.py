@@ -30,6 +30,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of `df` in the shared checkpoint folder (eager).
+
+    Binds the SparkContext's checkpoint folder to `spark.checkpoint.dir`
+    when the setting was made on the session after the context started.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def warehouse_path(spark: SparkSession, job: str, warehouse_dir: str | None = None) -> str:
     """Folder holding the stored tables of one job."""
     base = warehouse_dir or os.path.join(shared_root(spark), "retentio-warehouse")

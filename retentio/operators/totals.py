@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.operators.entities import extract_orders
-from retentio.schemas import DISCOUNT_AMOUNT_TYPE, ORDER_COLUMNS, REVENUE_TYPE, TOTALS_COLUMNS
+from retentio.schemas import DISCOUNT_AMOUNT_TYPE, REVENUE_TYPE, TOTALS_COLUMNS
 
 
 def _keyed_lines(staged: DataFrame) -> DataFrame:
@@ -43,15 +43,13 @@ def _finish(df: DataFrame) -> DataFrame:
 def order_totals(staged: DataFrame) -> DataFrame:
     """Order totals with the header and item fan-out of the classic join.
 
-    Every grouping and join below is keyed by order_id plus other columns,
-    so the lines are shuffled once by order_id and every later step reuses
-    that partitioning instead of shuffling again.
+    Each grouping is partially aggregated on every task before its shuffle,
+    so an order holding a large share of all lines (or many identical
+    copies of one line) is combined where it is read instead of being sent
+    whole to one task. Lines without an order id pair with nothing and are
+    dropped first.
     """
-    needed = ["customer_id", "product_id", "sales", "quantity", "discount", "profit"]
-    # Lines without an order id pair with nothing; dropping them before the
-    # shuffle keeps them from piling up in one partition.
-    staged = (staged.select(*{c: None for c in ORDER_COLUMNS + needed})
-              .filter(F.col("order_id").isNotNull()).repartition("order_id"))
+    staged = staged.filter(F.col("order_id").isNotNull())
     lines = _keyed_lines(staged)
     item_sums = lines.groupBy("order_id", "product_id").agg(
         F.sum("sales").alias("s_sales"),

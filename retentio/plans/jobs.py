@@ -89,8 +89,9 @@ def preview_staged_lines(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line contents delivered more than once, with copies and batches."""
-    # One shuffle by line content; both groupings below reuse it.
-    raw = order_lines(spark, data_dir).repartition(*RAW_COLUMNS)
+    # Copies of one line within a batch are combined on each task before the
+    # first shuffle, so a line repeated many times never travels whole.
+    raw = order_lines(spark, data_dir)
     per_batch = raw.groupBy(*RAW_COLUMNS, "batch_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("loaded_at"))
     per_line = per_batch.groupBy(*RAW_COLUMNS).agg(

@@ -14,6 +14,7 @@ from retentio.operators import insights, staging
 from retentio.plans.warehouse import Warehouse
 
 
+# Order lines built here (names, ids, amounts) are made up for the tests.
 def line(order="O1", date="01-01-2020", customer="C1", product="P1", sales="10.00",
          name="Ann", segment="Consumer", ship="03-01-2020", quantity="1", row="1"):
     return (row, order, date, ship, "Standard", customer, name, segment, "US", "Dover", "NH",

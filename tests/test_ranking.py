@@ -24,6 +24,7 @@ def brute_tiles(values, k):
     return tiles
 
 
+# Customer ids and revenues below are made up for the tests.
 @pytest.mark.parametrize("n", [0, 1, 3, 5, 7, 23, 200])
 def test_tiles_match_ntile(spark, n):
     rnd = random.Random(n)

@@ -13,6 +13,7 @@ from retentio.operators.facts import sequence_orders
 from retentio.schemas import TOTALS_COLUMNS
 
 
+# Customers, orders and amounts below are made up for the tests.
 def test_matches_single_window(spark):
     rnd = random.Random(11)
     customers = [None, "", "KA-000001"] + [f"C{i}" for i in range(30)]

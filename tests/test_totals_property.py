@@ -12,6 +12,7 @@ from retentio.operators import entities, totals
 from retentio.operators.staging import stage_lines
 from retentio.schemas import RAW_COLUMNS
 
+# Generated order lines are made up for the test.
 _line = st.tuples(
     st.sampled_from(["O1", "O2", "O3", None]),                        # order id
     st.sampled_from(["01-01-2020", "02-01-2020", None]),               # order date

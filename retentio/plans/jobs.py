@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -399,8 +400,10 @@ def business_question_report(spark: SparkSession, data_dir: str,
     target = warehouse_path(spark, "business_question_report", warehouse_dir)
     tables = warehouse(spark, data_dir).build(os.path.join(target, "warehouse"))
     answers = answer_business_questions(tables["behavior_summary"], tables["dim_customers"])
-    stored = {name: save_table(df, os.path.join(target, "answers", name))
-              for name, df in answers.items()}
+    with ThreadPoolExecutor(max_workers=len(answers)) as pool:
+        stored = dict(zip(answers, pool.map(
+            lambda item: save_table(item[1], os.path.join(target, "answers", item[0])),
+            answers.items())))
     counts = layer_row_counts(stored)
     return counts.select(F.col("table_name").alias("question"),
                          F.col("row_count").alias("answer_rows"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -117,29 +118,38 @@ class Warehouse:
         """Store every layer under `target` in dependency order.
 
         Each layer is written, read back, and used as the input of the next,
-        so no layer is computed twice. Returns the stored tables by name.
+        so no layer is computed twice. Layers that depend only on earlier
+        waves (the four entities and the order totals; the dimension and the
+        summary) are written as concurrent Spark jobs. Returns the stored
+        tables by name.
         """
-        steps = [
-            ("raw_lines", lambda: self.raw.select(*RAW_COLUMNS)),
-            ("staged_lines", lambda: self.staged),
-            ("entity_orders", lambda: self.orders),
-            ("entity_customers", lambda: self.customers),
-            ("entity_products", lambda: self.products),
-            ("entity_order_items", lambda: self.items),
-            ("order_totals", lambda: self.totals),
-            ("fact_customer_orders", lambda: self.facts),
-            ("customer_profile", lambda: self.profile),
-            ("dim_customers", lambda: self.dimension),
-            ("behavior_summary", lambda: self.summary),
-        ]
-        for name, make in steps:
+        makers = {
+            "raw_lines": lambda: self.raw.select(*RAW_COLUMNS),
+            "staged_lines": lambda: self.staged,
+            "entity_orders": lambda: self.orders,
+            "entity_customers": lambda: self.customers,
+            "entity_products": lambda: self.products,
+            "entity_order_items": lambda: self.items,
+            "order_totals": lambda: self.totals,
+            "fact_customer_orders": lambda: self.facts,
+            "customer_profile": lambda: self.profile,
+            "dim_customers": lambda: self.dimension,
+            "behavior_summary": lambda: self.summary,
+        }
+        # Stored layers are read back, so no checkpoint is needed meanwhile.
+        materialize, self.materialize = self.materialize, False
+        for wave in _BUILD_WAVES:
             self._forget_derived()
-            stored = save_table(make(), os.path.join(target, name), replace=replace)
-            self._stored[name] = stored
-            if name == "raw_lines":
-                extra = [c for c in self.raw.columns if c not in RAW_COLUMNS]
-                if not extra:
-                    self.raw = stored
+            frames = {name: makers[name]() for name in wave}
+            with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+                stored = dict(zip(wave, pool.map(
+                    lambda name: save_table(frames[name], os.path.join(target, name),
+                                            replace=replace), wave)))
+            self._stored.update(stored)
+            if "raw_lines" in stored and not [c for c in self.raw.columns
+                                              if c not in RAW_COLUMNS]:
+                self.raw = stored["raw_lines"]
+        self.materialize = materialize
         self._forget_derived()
         return {name: self._stored[name] for name in LAYER_NAMES}
 
@@ -148,6 +158,17 @@ class Warehouse:
             self.__dict__.pop(prop, None)
 
 
+# Layers written together: each wave reads only tables stored by earlier waves.
+_BUILD_WAVES = [
+    ["raw_lines"],
+    ["staged_lines"],
+    ["entity_orders", "entity_customers", "entity_products", "entity_order_items",
+     "order_totals"],
+    ["fact_customer_orders"],
+    ["customer_profile"],
+    ["dim_customers", "behavior_summary"],
+]
+
 _PROPERTY_OF = {
     "staged_lines": "staged", "entity_orders": "orders", "entity_customers": "customers",
     "entity_products": "products", "entity_order_items": "items", "order_totals": "totals",

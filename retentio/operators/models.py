@@ -95,19 +95,24 @@ def churn_propensity(facts: DataFrame, cutoff: dt.date,
     return scored, model
 
 
-def value_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataFrame, PipelineModel]:
-    """KMeans clusters of customers on log recency, frequency and monetary value."""
+def rfm_features(facts: DataFrame) -> DataFrame:
+    """Per customer: recency, frequency, monetary value and their log scales r, f, m."""
     anchor = facts.agg(F.max("order_date")).scalar()
     rfm = (facts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
            .agg(F.max("order_date").alias("last"), F.count(F.lit(1)).alias("frequency"),
                 F.sum("order_revenue").cast("decimal(30,2)").alias("monetary"))
            .select("customer_id", F.datediff(anchor, "last").alias("recency_days"),
                    "frequency", "monetary"))
-    feats = rfm.select(
+    return rfm.select(
         "*", F.log1p(F.coalesce(F.col("recency_days"), F.lit(0))).alias("r"),
         F.log1p("frequency").alias("f"),
         F.log1p(F.greatest(F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)),
                            F.lit(0.0))).alias("m"))
+
+
+def value_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataFrame, PipelineModel]:
+    """KMeans clusters of customers on log recency, frequency and monetary value."""
+    feats = rfm_features(facts)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),

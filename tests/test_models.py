@@ -60,3 +60,15 @@ def test_lifetime_model_predicts_held_out_purchases(spark, data_root):
     assert row.c >= 0.8
     assert abs(row.p - row.a) <= 0.25 * row.a
     assert both.filter((F.col("probability_alive") < 0) | (F.col("probability_alive") > 1)).count() == 0
+
+
+def test_value_clusters_are_well_separated(spark, sample_dir):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    from retentio.operators import models
+
+    facts = jobs.warehouse(spark, sample_dir).facts
+    _, model = models.value_clusters(facts)
+    scored = model.transform(models.rfm_features(facts))
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
+    assert silhouette >= 0.4

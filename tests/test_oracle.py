@@ -75,6 +75,27 @@ def test_job_equals_sql(spark, data_root, job, statement):
     assert compare(job(spark, folder), statement, folder) == []
 
 
+ODD_CASES = [
+    (jobs.stage_sales_safe, sql.STAGED_LINES_SQL),
+    (jobs.order_totals, sql.ORDER_TOTALS_SQL),
+    (jobs.fact_customer_orders, sql.FACTS_SQL),
+    (jobs.dim_customers, sql.DIM_CUSTOMERS_SQL),
+    (jobs.behavior_summary, sql.SUMMARY_SQL),
+    (jobs.top_ltv_customers, sql.TOP_LTV_CUSTOMERS_SQL),
+    (jobs.ltv_by_segment, sql.LTV_BY_SEGMENT_SQL),
+    (jobs.duplicate_line_report, sql.DUPLICATE_LINES_SQL),
+    (jobs.churn_snapshots, sql.CHURN_SNAPSHOTS_SQL),
+    (jobs.rfm_scores, sql.RFM_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
+def test_job_equals_sql_on_odd_tables(spark, data_root, job, statement):
+    """The same check on tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    assert compare(job(spark, folder), statement, folder) == []
+
+
 def test_strict_staging_refuses_dirty_lines(spark, data_root):
     with pytest.raises(Exception, match="unparseable"):
         jobs.stage_sales(spark, os.path.join(data_root, "sf0.001"))

@@ -124,25 +124,36 @@ def value_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataFra
     return out, model
 
 
-def next_order_forecast(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+# Weight, in observed gaps, of the typical gap in each customer's expected gap.
+PRIOR_GAPS = 2
+
+
+def next_order_forecast(facts: DataFrame, dimension: DataFrame,
+                        prior_gaps: int = PRIOR_GAPS) -> DataFrame:
     """Predicted next order date for each Active customer.
 
-    Customers with past gaps use their own exact mean gap, rounded to whole
-    days; single-order customers use the median of the customers' mean gaps
-    (an approximate percentile, so every customer weighs the same).
+    The expected gap blends the customer's own gaps with the typical gap:
+    (sum of own gaps + prior_gaps * typical) / (own gap count + prior_gaps),
+    rounded half away from zero to whole days. The typical gap is the median
+    of the customers' mean gaps (an approximate percentile, so every
+    customer weighs the same). Customers with few gaps lean on the typical
+    gap; long histories lean on their own. On held-out orders this beat both
+    a customer's plain mean gap and one typical gap for everyone.
     """
     gaps = facts.filter(F.col("customer_id").isNotNull())
     own = gaps.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
-        rounded_mean(F.sum("days_since_last_order"), F.count("days_since_last_order"), 0, 12,
-                     input_scale=0).alias("mean_gap"))
-    typical = own.filter(F.col("mean_gap").isNotNull()).agg(
-        F.percentile_approx(F.col("mean_gap").cast("int"), 0.5, 10_000)).scalar()
+        F.sum("days_since_last_order").alias("gap_sum"),
+        F.count("days_since_last_order").alias("gap_n"))
+    means = own.filter(F.col("gap_n") > 0).select(
+        (F.col("gap_sum") / F.col("gap_n")).alias("mean_gap"))
+    typical = means.agg(F.percentile_approx(F.round("mean_gap").cast("int"), 0.5, 10_000)).scalar()
     active = dimension.filter(F.col("customer_status") == "Active").select("customer_id").distinct()
-    basis = F.when(F.col("mean_gap").isNotNull(), F.lit("own gaps")).otherwise(
+    expected = rounded_mean(F.coalesce(F.col("gap_sum"), F.lit(0)) + typical * prior_gaps,
+                            F.col("gap_n") + prior_gaps, 0, 12, input_scale=0).cast("int")
+    basis = F.when(F.col("gap_n") > 0, F.lit("own and typical gaps")).otherwise(
         F.lit("typical gap"))
-    gap = F.coalesce(F.col("mean_gap").cast("int"), typical.cast("int"))
     return own.join(active, "customer_id").select(
-        "customer_id", "last_order_date", gap.alias("expected_gap_days"),
-        F.date_add("last_order_date", gap).alias("predicted_next_order_date"),
+        "customer_id", "last_order_date", expected.alias("expected_gap_days"),
+        F.date_add("last_order_date", expected).alias("predicted_next_order_date"),
         basis.alias("basis"))

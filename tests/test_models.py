@@ -72,3 +72,24 @@ def test_value_clusters_are_well_separated(spark, sample_dir):
     scored = model.transform(models.rfm_features(facts))
     silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
     assert silhouette >= 0.4
+
+
+def test_next_order_forecast_beats_one_typical_gap(spark, data_root):
+    from retentio.operators import customers, models
+
+    w = jobs.warehouse(spark, os.path.join(data_root, "sf0.01"))
+    cutoff = dt.date(2023, 12, 31)
+    past = w.facts.filter(F.col("order_date") <= F.lit(cutoff))
+    dimension = customers.customer_dimension(customers.customer_profile(w.customers, past))
+    forecast = models.next_order_forecast(past, dimension)
+    actual = (w.facts.filter((F.col("order_date") > F.lit(cutoff)) & F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.min("order_date").alias("actual")))
+    both = forecast.join(actual, "customer_id")
+    typical = forecast.filter("basis = 'typical gap'").select("expected_gap_days").first()
+    typical = typical[0] if typical else both.agg(
+        F.percentile_approx("expected_gap_days", 0.5)).first()[0]
+    row = both.agg(
+        F.avg(F.abs(F.datediff("predicted_next_order_date", "actual"))).alias("model"),
+        F.avg(F.abs(F.datediff(F.date_add("last_order_date", F.lit(typical)), "actual")))
+        .alias("typical")).first()
+    assert row.model < row.typical

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import decontamination, fingerprints, language_id, license_digests
+from retentio.llm import (
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    language_id,
+    license_digests,
+)
 from retentio.sources.tables import read_table
 
 
@@ -38,3 +44,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents consist of or name in a line of their own."""
     return license_digests.find_licenses(read_table(spark, data_dir, "documents"),
                                          license_digests.known_licenses(spark))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shingle count and the group of similar documents it belongs to."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))

@@ -11,6 +11,8 @@ from retentio.llm import (
     jaccard_join,
     language_id,
     license_digests,
+    suffix_dedup,
+    word_dedup,
 )
 from retentio.sources.tables import read_table
 
@@ -49,3 +51,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shingle count and the group of similar documents it belongs to."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte passages of earlier ones."""
+    return suffix_dedup.removal_report(read_table(spark, data_dir, "documents"))
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 13-word passages of earlier ones."""
+    return word_dedup.removal_report(read_table(spark, data_dir, "documents"))

@@ -109,11 +109,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(chunk: Chunk, words: Words, fold_case: bool) -> np.ndarray:
     """64-bit hash of each word's bytes; `fold_case` reads A-Z as a-z."""
     values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[chunk.data]
-    powers, inverses = _power_tables(len(values))
-    values *= powers[:len(values)]
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values, out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * inverses[words.starts])
+    return range_hashes(values, words.starts, words.ends)
 
 
 def sequence_hashes(items: np.ndarray, size: int) -> np.ndarray:
@@ -152,3 +148,16 @@ def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray,
         run = hashes[offsets[i]:offsets[i + 1]]
         result[result_offsets[i]] = sequence_hashes(run, len(run))[0] ^ np.uint64(len(run))
     return result, result_offsets
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each range values[starts[i]:ends[i]]; equal ranges have equal hashes."""
+    powers, inverses = _power_tables(len(values))
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])

@@ -11,6 +11,7 @@ from retentio.llm import (
     jaccard_join,
     language_id,
     license_digests,
+    piece_transducer,
     suffix_dedup,
     word_dedup,
 )
@@ -61,3 +62,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 13-word passages of earlier ones."""
     return word_dedup.removal_report(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    return piece_transducer.encode_documents(read_table(spark, data_dir, "documents"))

@@ -12,6 +12,7 @@ from retentio.llm import (
     language_id,
     license_digests,
     piece_transducer,
+    pseudo_likelihood,
     suffix_dedup,
     word_dedup,
 )
@@ -67,3 +68,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     return piece_transducer.encode_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on the corpus."""
+    return pseudo_likelihood.score_documents(read_table(spark, data_dir, "documents"))

@@ -10,8 +10,8 @@ that can reach the required similarity are computed:
   documents come last in that order);
 * a pair is discarded when its sizes, or the places of the shared shingle,
   bound its overlap below what the similarity needs;
-* each column first proposes its smallest and largest row as partners, and
-  afterwards only pairs of rows that those links left in different groups.
+* each column first pairs its rows with the smallest and the largest row of
+  about their size, and afterwards only pairs of rows that those links left in different groups.
 
 Every remaining pair is decided by its exact overlap count.
 """
@@ -127,6 +127,26 @@ def _needed_overlap(size_a: Column, size_b: Column) -> Column:
     return F.ceil((size_a + size_b) * PERCENT / F.lit(100 + PERCENT))
 
 
+def _can_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
+    """Whether two sets can overlap enough if their first common shingle is at these places."""
+    return F.least(size_a - place_a, size_b - place_b) >= _needed_overlap(size_a, size_b)
+
+
+def _end_pairs(shared: DataFrame) -> DataFrame:
+    """Each column's sets paired with the smallest and largest one of about their size."""
+    alike = Window.partitionBy("shingle", F.floor(F.log(100 / PERCENT, F.col("size"))))
+    own = F.struct("set_key", "size", "place")
+    ends = (shared.select(own.alias("own"), F.min(own).over(alike).alias("low"),
+                          F.max(own).over(alike).alias("high"))
+            .select("own", F.explode(F.array("low", "high")).alias("end")))
+    return (ends.where((F.col("own.set_key") != F.col("end.set_key"))
+                       & _can_be_similar(F.col("own.size"), F.col("own.place"),
+                                         F.col("end.size"), F.col("end.place")))
+            .select(F.least("own.set_key", "end.set_key").alias("a"),
+                    F.greatest("own.set_key", "end.set_key").alias("b"))
+            .distinct())
+
+
 def _block_overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     """Overlap count of each pair of rows: the block's incidence matrices multiplied row by row."""
     result = np.zeros(len(left), dtype=np.int64)
@@ -189,12 +209,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = checkpointed(_proposing_columns(docs, np.sort(frequent))
                           .withColumns({"low": F.min("set_key").over(column),
                                         "high": F.max("set_key").over(column)})
-                          .where(F.col("low") != F.col("high")))
-    ends = checkpointed(shared.select(F.explode(F.array("low", "high")).alias("a"),
-                                      F.col("set_key").alias("b"))
-                        .where(F.col("a") != F.col("b"))
-                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                        .distinct())
+                          .where(F.col("low") != F.col("high")).drop("low", "high"))
+    ends = checkpointed(_end_pairs(shared))
     links = checkpointed(_similar(ends, docs, rows))
     roots = component_roots(links)
 
@@ -204,12 +220,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                .withColumns({"low": F.min("root").over(column), "high": F.max("root").over(column)})
                .where(F.col("low") != F.col("high")).drop("low", "high"))
     one, two = grouped.alias("one"), grouped.alias("two")
-    size_a, size_b = F.col("one.size"), F.col("two.size")
-    still = F.least(size_a - F.col("one.place"), size_b - F.col("two.place"))
+    bound = _can_be_similar(F.col("one.size"), F.col("one.place"), F.col("two.size"), F.col("two.place"))
     across = (one.join(two, (F.col("one.shingle") == F.col("two.shingle"))
                        & (F.col("one.set_key") < F.col("two.set_key"))
                        & (F.col("one.root") != F.col("two.root"))
-                       & (still >= _needed_overlap(size_a, size_b)))
+                       & bound)
               .select(F.col("one.set_key").alias("a"), F.col("two.set_key").alias("b")).distinct()
               .join(ends, ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(checkpointed(across), docs, rows))

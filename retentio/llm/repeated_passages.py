@@ -10,7 +10,7 @@ neighbouring windows mostly share theirs.
    the size of the corpus, as few anchors can each be in many documents.
 2. The other anchors are shuffled once, to see which ones several documents
    share. Windows around unshared anchors are unique.
-3. The text around shared anchors is cut out and grouped by anchor. A window
+3. The text around shared anchors is cut out and grouped by anchor. Text
    around a very common anchor is routed by its whole content instead, and a
    task sends each of those only once: later documents of the task repeat an
    earlier one for certain.
@@ -43,7 +43,7 @@ from retentio.sources.tables import checkpointed
 
 #: An anchor in more than one of this many documents counts as common.
 COMMON_ONE_IN = 1000
-_GROUP_BYTES = 4 << 20
+_TEXT_BYTES_PER_GROUP = 1 << 20
 _RECENT_ANCHORS = 1_000_000
 
 #: (pieces, doc ids) -> for every window of every piece, whether a smaller document has it.
@@ -56,6 +56,7 @@ class Passages(NamedTuple):
     by_word: bool
     length: int
     seed: int
+    long_seed: int
     compare: Comparison
 
 
@@ -75,10 +76,14 @@ def _units(chunk: Chunk, by_word: bool) -> _Units:
     return _Units(word_hashes(chunk, words, fold_case=False), words.offsets, words.starts, words.ends)
 
 
-def _anchors(units: _Units, rule: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: anchor hash, text, first window, last window + 1."""
-    hashes = sequence_hashes(units.values, rule.seed)
-    width = rule.length - rule.seed + 1
+def _anchors(units: _Units, length: int, seed: int,
+             among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: anchor hash, text, first window, last window + 1.
+
+    `among` limits the windows that count.
+    """
+    hashes = sequence_hashes(units.values, seed)
+    width = length - seed + 1
     least, reach = hashes, 1
     while reach * 2 <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -87,13 +92,17 @@ def _anchors(units: _Units, rule: Passages) -> tuple[np.ndarray, np.ndarray, np.
         least = np.minimum(least[:len(least) - width + reach], least[width - reach:])
     counts = np.diff(units.offsets)
     text = np.repeat(np.arange(len(counts)), counts)[:len(least)]
-    inside = np.arange(len(least)) + rule.length <= units.offsets[1:][text]
-    first = inside.copy()
-    first[1:] &= (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-    starts = np.flatnonzero(first)
-    windows = np.maximum(counts - rule.length + 1, 0)
-    ends = np.minimum(np.append(starts[1:], len(least)),
-                      (units.offsets[:-1] + windows)[text[starts]])
+    inside = np.zeros(len(least) + 1, dtype=bool)
+    inside[:-1] = np.arange(len(least)) + length <= units.offsets[1:][text]
+    if among is not None:
+        inside[:-1] &= among[:len(least)]
+    turns = inside.copy()  # where a run begins, or the windows after one do not count
+    turns[1:-1] &= (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | ~inside[:-2]
+    turns[1:] |= inside[:-1] & ~inside[1:]
+    turns = np.flatnonzero(turns)
+    starts = np.flatnonzero(inside[turns])
+    ends = turns[starts + 1] if len(starts) else starts
+    starts = turns[starts]
     return least[starts], text[starts], starts, ends
 
 
@@ -112,7 +121,7 @@ def _common_anchors(docs: DataFrame, rule: Passages, least: int) -> np.ndarray:
 
         for batch in batches:
             for chunk in text_chunks(batch.column(0)):
-                anchor, text, _, _ = _anchors(_units(chunk, rule.by_word), rule)
+                anchor, text, _, _ = _anchors(_units(chunk, rule.by_word), rule.length, rule.seed)
                 recent.append(anchor)
                 amount += len(anchor)
                 texts += len(chunk.offsets) - 1
@@ -142,7 +151,7 @@ def _shared_anchors(docs: DataFrame, rule: Passages, common) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
-                anchor, text, _, _ = _anchors(_units(chunk, rule.by_word), rule)
+                anchor, text, _, _ = _anchors(_units(chunk, rule.by_word), rule.length, rule.seed)
                 rare = ~_is_in(anchor, common.value)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": anchor[rare].view(np.int64),
@@ -155,6 +164,16 @@ def _shared_anchors(docs: DataFrame, rule: Passages, common) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
 
 
+def _owned(anchor: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each anchor is in the list of its own text."""
+    listed = np.asarray(lists.flatten()).astype(np.int64).view(np.uint64)
+    sizes = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(lists), 0))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    step = np.uint64(0x9E3779B97F4A7C15)
+    return _is_in(anchor ^ (text.astype(np.uint64) * step),
+                  np.sort(listed ^ (owner.astype(np.uint64) * step)))
+
+
 def _cut_pieces(rule: Passages, common, groups: int):
     """Function from (doc_id, text, anchors) to pieces (group, doc_id, at, piece).
 
@@ -169,33 +188,29 @@ def _cut_pieces(rule: Passages, common, groups: int):
             lists = batch.column(2)
             for chunk in text_chunks(batch.column(1)):
                 units = _units(chunk, rule.by_word)
-                anchor, text, first, last = _anchors(units, rule)
+                anchor, text, first, last = _anchors(units, rule.length, rule.seed)
                 if not len(anchor):
                     continue
-                own = lists.slice(chunk.first, len(chunk.offsets) - 1)
-                mine = np.asarray(own.flatten()).astype(np.int64).view(np.uint64)
-                sizes = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(own), 0))
-                owner = np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64)
-                pairs = np.sort(mine ^ (owner * np.uint64(0x9E3779B97F4A7C15)))
-                shared = _is_in(anchor ^ (text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), pairs)
+                shared = _owned(anchor, text, lists.slice(chunk.first, len(chunk.offsets) - 1))
                 often = _is_in(anchor, common.value)
-                amounts = (last - first)[often]
-                single = np.repeat(first[often], amounts) + (
-                    np.arange(amounts.sum()) - np.repeat(np.cumsum(amounts) - amounts, amounts))
-                start = np.concatenate((first[shared], single))
-                end = np.concatenate((last[shared], single + 1)) + rule.length - 1
-                owner = np.concatenate((text[shared], np.repeat(text[often], amounts)))
+                around = np.zeros(len(units.values) + 1, dtype=np.int32)
+                np.add.at(around, first[often], 1)
+                np.add.at(around, last[often], -1)
+                longer = _anchors(units, rule.length, rule.long_seed, np.cumsum(around[:-1]) > 0)
+                n_shared = int(shared.sum())
+                key, owner, start, end = (
+                    np.concatenate((own[shared], more))
+                    for own, more in zip((anchor, text, first, last), longer))
                 if not len(start):
                     continue
+                end = end + rule.length - 1
                 content = range_hashes(units.values, start, end)
-                key = content.copy()
-                key[:int(shared.sum())] = anchor[shared]
                 doc = ids[chunk.first + owner].astype(np.int64)
                 unique, inverse = np.unique(content, return_inverse=True)
                 earliest = np.full(len(unique), np.iinfo(np.int64).max)
                 np.minimum.at(earliest, inverse, doc)
                 is_common = np.zeros(len(unique), dtype=bool)
-                is_common[inverse[int(shared.sum()):]] = True
+                is_common[inverse[n_shared:]] = True
                 for i in np.flatnonzero(is_common):
                     earliest[i] = sent.setdefault(int(unique[i]), int(earliest[i]))
                 known = doc > earliest[inverse]
@@ -239,11 +254,11 @@ def repeated_ranges(docs: DataFrame, rule: Passages) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
-    common = context.broadcast(_common_anchors(docs, rule, docs.count() // COMMON_ONE_IN))
+    amount = docs.agg(F.count(F.lit(1)).alias("docs"),
+                      F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = max(amount["bytes"] // _TEXT_BYTES_PER_GROUP, context.defaultParallelism)
+    common = context.broadcast(_common_anchors(docs, rule, amount["docs"] // COMMON_ONE_IN))
     shared = checkpointed(_shared_anchors(docs, rule, common))
-    size = shared.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    groups = 1 + (size + len(common.value)) * 2 * rule.length * (6 if rule.by_word else 1) // _GROUP_BYTES
-    groups = max(groups, context.defaultParallelism)
     pieces = (docs.join(shared, "doc_id", "left").select("doc_id", "text", "anchors")
               .sortWithinPartitions("doc_id")
               .mapInArrow(_cut_pieces(rule, common, groups),

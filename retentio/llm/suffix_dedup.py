@@ -23,6 +23,7 @@ from retentio.llm.repeated_passages import Passages, covered_units, repeated_ran
 
 LENGTH_BYTES = 50
 SEED_BYTES = 16
+LONG_SEED_BYTES = 40
 
 
 def _word_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -128,7 +129,8 @@ def repeated_windows(pieces: pa.Array, ids: np.ndarray, length: int) -> tuple[np
     return owner[found], found - begins[owner[found]]
 
 
-RULE = Passages(by_word=False, length=LENGTH_BYTES, seed=SEED_BYTES, compare=repeated_windows)
+RULE = Passages(by_word=False, length=LENGTH_BYTES, seed=SEED_BYTES,
+                long_seed=LONG_SEED_BYTES, compare=repeated_windows)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list, list, list]]:

@@ -21,6 +21,7 @@ from retentio.llm.text_arrays import find_words, text_chunks, word_hashes
 
 LENGTH_WORDS = 13
 SEED_WORDS = 6
+LONG_SEED_WORDS = 11
 
 
 class SuffixAutomaton:
@@ -112,7 +113,8 @@ def repeated_windows(pieces: pa.Array, ids: np.ndarray, length: int) -> tuple[np
     return np.array(rows, dtype=np.int64), np.array(windows, dtype=np.int64)
 
 
-RULE = Passages(by_word=True, length=LENGTH_WORDS, seed=SEED_WORDS, compare=repeated_windows)
+RULE = Passages(by_word=True, length=LENGTH_WORDS, seed=SEED_WORDS,
+                long_seed=LONG_SEED_WORDS, compare=repeated_windows)
 
 
 def removal_report(docs: DataFrame) -> DataFrame:

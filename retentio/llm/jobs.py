@@ -11,6 +11,7 @@ from retentio.llm import (
     jaccard_join,
     language_id,
     license_digests,
+    page_text,
     piece_transducer,
     pseudo_likelihood,
     suffix_dedup,
@@ -73,3 +74,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on the corpus."""
     return pseudo_likelihood.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages"))

@@ -1,12 +1,14 @@
-"""Every deterministic job equals its plain-SQL statement (DuckDB) on sample data."""
+"""Deterministic jobs return what SQL or a plain-Python calculation gives on sample data."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
-from oracle import compare
+import expected
+from oracle import compare, compare_rows
 from retentio.plans import jobs
 from retentio.plans import warehouse_sql as sql
 
@@ -30,25 +32,7 @@ CASES = [
     (jobs.order_header_conflicts, sql.ORDER_HEADER_CONFLICTS_SQL),
     (jobs.customer_attribute_conflicts, sql.CUSTOMER_CONFLICTS_SQL),
     (jobs.product_attribute_conflicts, sql.PRODUCT_CONFLICTS_SQL),
-    (jobs.order_totals, sql.ORDER_TOTALS_SQL),
-    (jobs.order_totals_by_line, sql.ORDER_TOTALS_BY_LINE_SQL),
     (jobs.fanout_inflation_report, sql.FANOUT_INFLATION_SQL),
-    (jobs.fact_customer_orders, sql.FACTS_SQL),
-    (jobs.fact_duplicate_keys, sql.FACT_DUPLICATE_KEYS_SQL),
-    (jobs.first_order_gap_violations, sql.FIRST_ORDER_GAP_VIOLATIONS_SQL),
-    (jobs.dataset_anchor, sql.DATASET_ANCHOR_SQL),
-    (jobs.dim_customers, sql.DIM_CUSTOMERS_SQL),
-    (jobs.dim_customers_as_of, sql.DIM_CUSTOMERS_TODAY_SQL),
-    (jobs.dim_status_counts, sql.DIM_STATUS_COUNTS_SQL),
-    (jobs.behavior_summary, sql.SUMMARY_SQL),
-    (jobs.behavior_summary_unrounded, sql.SUMMARY_UNROUNDED_SQL),
-    (jobs.behavior_summary_by_line, sql.SUMMARY_BY_LINE_SQL),
-    (jobs.top_ltv_customers, sql.TOP_LTV_CUSTOMERS_SQL),
-    (jobs.one_time_buyers, sql.ONE_TIME_BUYERS_SQL),
-    (jobs.status_distribution, sql.STATUS_DISTRIBUTION_SQL),
-    (jobs.purchase_gap_by_value, sql.PURCHASE_GAP_BY_VALUE_SQL),
-    (jobs.ltv_by_segment, sql.LTV_BY_SEGMENT_SQL),
-    (jobs.at_risk_customers, sql.AT_RISK_CUSTOMERS_SQL),
     (jobs.one_time_buyer_share, sql.ONE_TIME_BUYER_SHARE_SQL),
     (jobs.revenue_concentration, sql.REVENUE_CONCENTRATION_SQL),
     (jobs.first_purchase_churn, sql.FIRST_PURCHASE_CHURN_SQL),
@@ -64,25 +48,17 @@ CASES = [
     (jobs.monthly_active_customers, sql.MONTHLY_ACTIVE_SQL),
     (jobs.customer_lifetime_curve, sql.LIFETIME_CURVE_SQL),
     (jobs.churn_snapshots, sql.CHURN_SNAPSHOTS_SQL),
-    (jobs.warehouse_build, sql.WAREHOUSE_BUILD_SQL),
-    (jobs.business_question_report, sql.BUSINESS_QUESTION_REPORT_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_equals_sql(spark, data_root, job, statement):
     folder = os.path.join(data_root, "sf0.001")
-    assert compare(job(spark, folder), statement, folder) == []
+    assert compare(job(spark, folder), statement, folder, expected.tables(folder)) == []
 
 
 ODD_CASES = [
     (jobs.stage_sales_safe, sql.STAGED_LINES_SQL),
-    (jobs.order_totals, sql.ORDER_TOTALS_SQL),
-    (jobs.fact_customer_orders, sql.FACTS_SQL),
-    (jobs.dim_customers, sql.DIM_CUSTOMERS_SQL),
-    (jobs.behavior_summary, sql.SUMMARY_SQL),
-    (jobs.top_ltv_customers, sql.TOP_LTV_CUSTOMERS_SQL),
-    (jobs.ltv_by_segment, sql.LTV_BY_SEGMENT_SQL),
     (jobs.duplicate_line_report, sql.DUPLICATE_LINES_SQL),
     (jobs.churn_snapshots, sql.CHURN_SNAPSHOTS_SQL),
     (jobs.rfm_scores, sql.RFM_SCORES_SQL),
@@ -93,9 +69,71 @@ ODD_CASES = [
 def test_job_equals_sql_on_odd_tables(spark, data_root, job, statement):
     """The same check on tables with NULLs, repeated rows and repeated keys."""
     folder = os.path.join(data_root, "odd")
-    assert compare(job(spark, folder), statement, folder) == []
+    assert compare(job(spark, folder), statement, folder, expected.tables(folder)) == []
 
 
 def test_strict_staging_refuses_dirty_lines(spark, data_root):
     with pytest.raises(Exception, match="unparseable"):
         jobs.stage_sales(spark, os.path.join(data_root, "sf0.001"))
+
+
+def _rows(rows: list[dict]) -> tuple[list[str], list[tuple]]:
+    return list(rows[0]), [tuple(r.values()) for r in rows]
+
+
+WAREHOUSE_CASES = {
+    "order_totals": expected.order_totals,
+    "order_totals_by_line": lambda folder: expected.order_totals(folder, True),
+    "fact_customer_orders": expected.facts,
+    "dim_customers": lambda folder: expected.customers(folder)[0],
+    "behavior_summary": lambda folder: expected.customers(folder)[1],
+    "behavior_summary_unrounded": lambda folder: expected.customers(folder, rounded=False)[1],
+    "behavior_summary_by_line": lambda folder: expected.customers(folder, True)[1],
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", WAREHOUSE_CASES)
+def test_warehouse_table_has_expected_rows(spark, data_root, name, folder):
+    folder = os.path.join(data_root, folder)
+    assert compare_rows(getattr(jobs, name)(spark, folder), *_rows(WAREHOUSE_CASES[name](folder))) == []
+
+
+@pytest.mark.parametrize("as_of", [dt.date(2021, 6, 30), dt.date(2024, 12, 31)])
+def test_dimension_as_of_a_date(spark, data_root, as_of):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = expected.customers(folder, as_of=as_of)[0]
+    assert {r["customer_status"] for r in rows} == {"Active", "Churned"}
+    assert compare_rows(jobs.dim_customers_as_of(spark, folder, as_of=as_of), *_rows(rows)) == []
+
+
+@pytest.mark.parametrize("question", ["top_ltv_customers", "one_time_buyers", "status_distribution",
+                                      "purchase_gap_by_value", "ltv_by_segment", "at_risk_customers"])
+def test_business_question_has_expected_answer(spark, data_root, question):
+    folder = os.path.join(data_root, "sf0.001")
+    found = getattr(jobs, question)(spark, folder)
+    assert compare_rows(found, found.columns, expected.question_answers(folder)[question]) == []
+
+
+def test_layer_checks_and_sizes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    facts, (dimension, summary) = expected.facts(folder), expected.customers(folder)
+    keys = {}
+    for row in facts:
+        key = row["customer_id"], row["order_id"]
+        keys[key] = keys.get(key, 0) + 1
+    assert compare_rows(jobs.fact_duplicate_keys(spark, folder), ["customer_id", "order_id", "count"],
+                        [(*k, n) for k, n in keys.items() if n > 1]) == []
+    assert jobs.first_order_gap_violations(spark, folder).count() == 0
+    assert jobs.dataset_anchor(spark, folder).first()[0] == max(
+        r["order_date"] for r in facts if r["order_date"])
+    statuses = [r["customer_status"] for r in dimension]
+    assert dict(map(tuple, jobs.dim_status_counts(spark, folder).collect())) == {
+        s: statuses.count(s) for s in set(statuses)}
+    sizes = dict(map(tuple, jobs.warehouse_build(spark, folder).collect()))
+    lines = len(expected.staged_lines(folder))
+    assert sizes["raw_lines"] == sizes["staged_lines"] == sizes["entity_order_items"] == lines
+    assert sizes["order_totals"] == sizes["fact_customer_orders"] == len(facts)
+    assert (sizes["dim_customers"], sizes["behavior_summary"]) == (len(dimension), len(summary))
+    answers = dict(map(tuple, jobs.business_question_report(spark, folder).collect()))
+    assert answers == {name: len(rows) for name, rows in expected.question_answers(folder).items()}

@@ -8,8 +8,8 @@ that can reach the required similarity are computed:
 * two sets that share enough must share one of their first shingles in a
   common order, so only those columns propose pairs (shingles found in many
   documents come last in that order);
-* a pair is discarded when its sizes, or the places of the shared shingle,
-  bound its overlap below what the similarity needs;
+* the shingles a pair shares in those columns are counted, and the pair is
+  discarded when count and sizes bound its overlap below what is needed;
 * each column first pairs its rows with the smallest and the largest row of
   about their size, and afterwards only pairs of rows that those links left in different groups.
 
@@ -87,7 +87,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _proposing_columns(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The first shingles of every set: (shingle, set_key, size, place)."""
+    """The first shingles of every set: (shingle, set_key, size)."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,15 +111,13 @@ def _proposing_columns(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             if not values:
                 continue
             counts = np.array([len(v) for v in values])
-            places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_pydict({
                 "shingle": np.concatenate(values).view(np.int64),
                 "set_key": np.repeat(np.array(keys, np.int64), counts),
-                "size": np.repeat(np.array(sizes, np.int32), counts),
-                "place": places.astype(np.int32)})
+                "size": np.repeat(np.array(sizes, np.int32), counts)})
 
     return docs.select("text").mapInArrow(
-        first_shingles, "shingle bigint, set_key bigint, size int, place int")
+        first_shingles, "shingle bigint, set_key bigint, size int")
 
 
 def _needed_overlap(size_a: Column, size_b: Column) -> Column:
@@ -127,24 +125,36 @@ def _needed_overlap(size_a: Column, size_b: Column) -> Column:
     return F.ceil((size_a + size_b) * PERCENT / F.lit(100 + PERCENT))
 
 
-def _can_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
-    """Whether two sets can overlap enough if their first common shingle is at these places."""
-    return F.least(size_a - place_a, size_b - place_b) >= _needed_overlap(size_a, size_b)
+def _first_shingles(size: Column) -> Column:
+    """How many of a set's shingles propose pairs; a similar set shares one of them."""
+    return size - F.ceil(size * PERCENT / F.lit(100)) + 1
+
+
+def _can_be_similar(size_a: Column, size_b: Column, found: Column) -> Column:
+    """Whether sets with `found` common first shingles can overlap enough.
+
+    Whatever else they share is among the later shingles of one of them.
+    """
+    later = F.greatest(size_a - _first_shingles(size_a), size_b - _first_shingles(size_b))
+    return found + later >= _needed_overlap(size_a, size_b)
+
+
+def _counted_pairs(pairs: DataFrame) -> DataFrame:
+    """Add up common shingles of pairs (a, b with set_key and size) and drop hopeless ones."""
+    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("found"))
+            .where(_can_be_similar(F.col("a.size"), F.col("b.size"), F.col("found")))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
 
 
 def _end_pairs(shared: DataFrame) -> DataFrame:
     """Each column's sets paired with the smallest and largest one of about their size."""
     alike = Window.partitionBy("shingle", F.floor(F.log(100 / PERCENT, F.col("size"))))
-    own = F.struct("set_key", "size", "place")
-    ends = (shared.select(own.alias("own"), F.min(own).over(alike).alias("low"),
+    own = F.struct("set_key", "size")
+    ends = (shared.select(own.alias("a"), F.min(own).over(alike).alias("low"),
                           F.max(own).over(alike).alias("high"))
-            .select("own", F.explode(F.array("low", "high")).alias("end")))
-    return (ends.where((F.col("own.set_key") != F.col("end.set_key"))
-                       & _can_be_similar(F.col("own.size"), F.col("own.place"),
-                                         F.col("end.size"), F.col("end.place")))
-            .select(F.least("own.set_key", "end.set_key").alias("a"),
-                    F.greatest("own.set_key", "end.set_key").alias("b"))
-            .distinct())
+            .select("a", F.explode(F.array("low", "high")).alias("b")))
+    return _counted_pairs(ends.where(F.col("a.set_key") != F.col("b.set_key")))
 
 
 def _block_overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -214,19 +224,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = checkpointed(_similar(ends, docs, rows))
     roots = component_roots(links)
 
-    grouped = (shared.select("shingle", "set_key", "size", "place")
+    grouped = (shared.select("shingle", "set_key", "size")
                .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
                .withColumn("root", F.coalesce("root", "set_key"))
                .withColumns({"low": F.min("root").over(column), "high": F.max("root").over(column)})
                .where(F.col("low") != F.col("high")).drop("low", "high"))
-    one, two = grouped.alias("one"), grouped.alias("two")
-    bound = _can_be_similar(F.col("one.size"), F.col("one.place"), F.col("two.size"), F.col("two.place"))
-    across = (one.join(two, (F.col("one.shingle") == F.col("two.shingle"))
-                       & (F.col("one.set_key") < F.col("two.set_key"))
-                       & (F.col("one.root") != F.col("two.root"))
-                       & bound)
-              .select(F.col("one.set_key").alias("a"), F.col("two.set_key").alias("b")).distinct()
-              .join(ends, ["a", "b"], "left_anti"))
+    one, two = (grouped.select("shingle", F.struct("set_key", "size").alias(side),
+                               F.col("root").alias(f"root_{side}")) for side in "ab")
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    across = (one.join(two, "shingle")
+              .where((F.col("a.set_key") < F.col("b.set_key")) & (F.col("root_a") != F.col("root_b"))
+                     & (F.least(size_a, size_b) >= _needed_overlap(size_a, size_b))))
+    across = _counted_pairs(across).join(ends, ["a", "b"], "left_anti")
     links = links.unionByName(_similar(checkpointed(across), docs, rows))
     roots = component_roots(links)
 

@@ -8,12 +8,13 @@ neighbouring windows mostly share theirs.
 
 1. Anchors found in many documents are counted; the list is short whatever
    the size of the corpus, as few anchors can each be in many documents.
-2. The other anchors are shuffled once, to see which ones several documents
-   share. Windows around unshared anchors are unique.
-3. The text around shared anchors is cut out and grouped by anchor. Text
-   around a very common anchor is routed by its whole content instead, and a
-   task sends each of those only once: later documents of the task repeat an
-   earlier one for certain.
+2. The other anchors are shuffled once, with a hash of the text around them.
+   That settles windows no other document can have, and those around which a
+   smaller document has the very same text.
+3. The text around the remaining anchors is cut out and grouped by anchor.
+   Text around a very common anchor is grouped by a longer anchor instead, and
+   a task sends equal pieces of that kind only once: later documents of the
+   task repeat an earlier one for certain.
 4. A comparison function finds, within each group of such pieces, the windows
    that also occur in a piece of a smaller document.
 
@@ -145,23 +146,35 @@ def _is_in(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
 
 
 def _shared_anchors(docs: DataFrame, rule: Passages, common) -> DataFrame:
-    """Rows (doc_id, anchors): the document's anchors that another document has, too."""
+    """What other documents say about a document's runs: (doc_id, repeated, open).
 
+    A run whose whole text a smaller document has is `repeated`, listed by the
+    hash of its text. Of the others, `open` lists the anchors that documents
+    share with different text around them. All other runs are settled.
+    """
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
-                anchor, text, _, _ = _anchors(_units(chunk, rule.by_word), rule.length, rule.seed)
+                units = _units(chunk, rule.by_word)
+                anchor, text, first, last = _anchors(units, rule.length, rule.seed)
                 rare = ~_is_in(anchor, common.value)
+                content = range_hashes(units.values, first[rare], last[rare] + rule.length - 1)
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": anchor[rare].view(np.int64),
+                    "anchor": anchor[rare].view(np.int64), "content": content.view(np.int64),
                     "doc_id": ids[chunk.first + text[rare]].astype(np.int64)})
 
-    same = Window.partitionBy("anchor")
-    return (docs.mapInArrow(post, "anchor bigint, doc_id bigint")
-            .withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
-            .where(F.col("low") != F.col("high"))
-            .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    same_text = Window.partitionBy("anchor", "content")
+    same_anchor = Window.partitionBy("anchor")
+    repeated = F.col("doc_id") > F.col("earliest")
+    return (docs.mapInArrow(post, "anchor bigint, content bigint, doc_id bigint")
+            .withColumn("earliest", F.min("doc_id").over(same_text))
+            .withColumns({"low": F.min("content").over(same_anchor),
+                          "high": F.max("content").over(same_anchor)})
+            .where(repeated | (F.col("low") != F.col("high")))
+            .groupBy("doc_id").agg(
+                F.collect_set(F.when(repeated, F.col("content"))).alias("repeated"),
+                F.collect_set(F.when(~repeated, F.col("anchor"))).alias("open")))
 
 
 def _owned(anchor: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -175,58 +188,61 @@ def _owned(anchor: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
 
 
 def _cut_pieces(rule: Passages, common, groups: int):
-    """Function from (doc_id, text, anchors) to pieces (group, doc_id, at, piece).
+    """Function from (doc_id, text, repeated, open) to pieces (group, doc_id, at, until, piece).
 
     `at` is the piece's first unit in the document. A row without a piece
-    reports windows already known to be repeated: `at` to `until`.
+    reports units already known to be repeated: `at` to `until`.
     """
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, int] = {}
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            lists = batch.column(2)
             for chunk in text_chunks(batch.column(1)):
                 units = _units(chunk, rule.by_word)
                 anchor, text, first, last = _anchors(units, rule.length, rule.seed)
                 if not len(anchor):
                     continue
-                shared = _owned(anchor, text, lists.slice(chunk.first, len(chunk.offsets) - 1))
+                repeated, open_anchors = (batch.column(i).slice(chunk.first, len(chunk.offsets) - 1)
+                                          for i in (2, 3))
+                content = range_hashes(units.values, first, last + rule.length - 1)
+                known = _owned(content, text, repeated)
+                unsure = _owned(anchor, text, open_anchors) & ~known
+
                 often = _is_in(anchor, common.value)
                 around = np.zeros(len(units.values) + 1, dtype=np.int32)
-                np.add.at(around, first[often], 1)
-                np.add.at(around, last[often], -1)
-                longer = _anchors(units, rule.length, rule.long_seed, np.cumsum(around[:-1]) > 0)
-                n_shared = int(shared.sum())
-                key, owner, start, end = (
-                    np.concatenate((own[shared], more))
-                    for own, more in zip((anchor, text, first, last), longer))
-                if not len(start):
-                    continue
-                end = end + rule.length - 1
-                content = range_hashes(units.values, start, end)
+                around[first[often]] += 1
+                np.subtract.at(around, last[often], 1)
+                key, owner, start, end = _anchors(units, rule.length, rule.long_seed,
+                                                  np.cumsum(around[:-1]) > 0)
+                content = range_hashes(units.values, start, end + rule.length - 1)
                 doc = ids[chunk.first + owner].astype(np.int64)
-                unique, inverse = np.unique(content, return_inverse=True)
-                earliest = np.full(len(unique), np.iinfo(np.int64).max)
-                np.minimum.at(earliest, inverse, doc)
-                is_common = np.zeros(len(unique), dtype=bool)
-                is_common[inverse[n_shared:]] = True
-                for i in np.flatnonzero(is_common):
-                    earliest[i] = sent.setdefault(int(unique[i]), int(earliest[i]))
-                known = doc > earliest[inverse]
-                at = start - units.offsets[owner]
-                yield _known_rows(doc[known], at[known], (end - units.offsets[owner])[known], groups)
-                new = np.flatnonzero(~known)
-                data = chunk.data
+                earliest = np.array([sent.setdefault(c, d) for c, d in
+                                     zip(content.tolist(), doc.tolist())], dtype=np.int64)
+                sent_before = doc > earliest
+
+                def gathered(of_runs, runs, of_longer, longer):
+                    return np.concatenate((of_runs[runs], of_longer[longer]))
+
+                owners = gathered(text, known, owner, sent_before)
+                yield _known_rows(
+                    ids[chunk.first + owners].astype(np.int64),
+                    gathered(first, known, start, sent_before) - units.offsets[owners],
+                    gathered(last, known, end, sent_before) + rule.length - 1 - units.offsets[owners],
+                    groups)
+                new = ~sent_before
+                owners = gathered(text, unsure, owner, new)
+                begin = gathered(first, unsure, start, new)
+                stop = gathered(last, unsure, end, new) + rule.length - 1
+                at = begin - units.offsets[owners]
                 if rule.by_word:
-                    begin, stop = units.starts[start[new]], units.ends[end[new] - 1]
-                else:
-                    begin, stop = start[new], end[new]
-                pieces = [data[a:b].tobytes() for a, b in zip(begin, stop)]
+                    begin, stop = units.starts[begin], units.ends[stop - 1]
+                data = chunk.data.tobytes()
                 yield pa.RecordBatch.from_pydict({
-                    "group": (key[new] % np.uint64(groups)).astype(np.int32), "doc_id": doc[new],
-                    "at": at[new].astype(np.int32), "until": pa.nulls(len(new), pa.int32()),
-                    "piece": pa.array(pieces, pa.binary())})
+                    "group": (gathered(anchor, unsure, key, new) % np.uint64(groups)).astype(np.int32),
+                    "doc_id": ids[chunk.first + owners].astype(np.int64),
+                    "at": at.astype(np.int32), "until": pa.nulls(len(at), pa.int32()),
+                    "piece": pa.array([data[i:j] for i, j in zip(begin.tolist(), stop.tolist())],
+                                      pa.binary())})
 
     return cut
 
@@ -259,7 +275,7 @@ def repeated_ranges(docs: DataFrame, rule: Passages) -> DataFrame:
     groups = max(amount["bytes"] // _TEXT_BYTES_PER_GROUP, context.defaultParallelism)
     common = context.broadcast(_common_anchors(docs, rule, amount["docs"] // COMMON_ONE_IN))
     shared = checkpointed(_shared_anchors(docs, rule, common))
-    pieces = (docs.join(shared, "doc_id", "left").select("doc_id", "text", "anchors")
+    pieces = (docs.join(shared, "doc_id", "left").select("doc_id", "text", "repeated", "open")
               .sortWithinPartitions("doc_id")
               .mapInArrow(_cut_pieces(rule, common, groups),
                           "group int, doc_id bigint, at int, until int, piece binary"))

@@ -9,6 +9,8 @@ a lost executor never takes a table with it.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,16 +50,46 @@ def warehouse_path(spark: SparkSession, job: str, warehouse_dir: str | None = No
     return os.path.join(base, job)
 
 
-def save_table(df: DataFrame, path: str, replace: bool = True) -> DataFrame:
-    """Store `df` as Parquet at `path` and return a DataFrame reading it back.
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that holds it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the last completely written version of a stored table, if any."""
+    place, store = _file_system(spark, path)
+    if not store.exists(place):
+        return None
+    folders = sorted((f.getPath().toString() for f in store.listStatus(place) if f.isDirectory()),
+                     reverse=True)
+    return next((f for f in folders if store.exists(_file_system(spark, f + "/_SUCCESS")[0])), None)
+
 
-    With replace=False an existing table is an error, as a plain table
-    creation would be; with replace=True an earlier table is overwritten.
-    Reading the stored copy back cuts the lineage, so later layers never
-    recompute this one.
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table stored at `path`."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(version)
+
+
+def save_table(df: DataFrame, path: str, replace: bool = True) -> DataFrame:
+    """Store `df` as a new version of the table at `path` and read it back.
+
+    Each version has a folder of its own, which counts only once it is
+    complete: a job that fails leaves the earlier version current, and
+    DataFrames over earlier versions stay readable. With replace=False an
+    existing table is an error, as a plain table creation would be. Reading
+    the stored copy back cuts the lineage, so later layers never recompute
+    this one.
     """
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    if not replace and current_version(spark, path):
+        raise FileExistsError(f"table exists: {path}")
+    version = os.path.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from retentio.__main__ import job_names, main
-from retentio.sources.tables import row_count, save_table
+from retentio.sources.tables import row_count, save_table, stored_table
 
 
 def test_create_refuses_an_existing_table_and_replace_overwrites(spark, scratch):
@@ -17,7 +18,18 @@ def test_create_refuses_an_existing_table_and_replace_overwrites(spark, scratch)
     with pytest.raises(Exception):
         save_table(spark.range(5), path, replace=False)
     assert save_table(spark.range(5), path, replace=True).count() == 5
-    assert row_count(spark.read.parquet(path)).first().row_count == 5
+    assert row_count(stored_table(spark, path)).first().row_count == 5
+    assert first.count() == 3
+
+
+def test_failed_write_leaves_the_earlier_table(spark, scratch):
+    path = os.path.join(scratch, "t")
+    save_table(spark.range(3), path)
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("bad row")))
+                                   .otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="bad row"):
+        save_table(broken, path)
+    assert stored_table(spark, path).count() == 3
 
 
 def test_command_line_lists_and_runs_jobs(spark, sample_dir, scratch, capsys):

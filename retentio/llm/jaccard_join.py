@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from retentio.llm.components import component_roots
 from retentio.llm.decontamination import small_enough
+from retentio.llm.storage import settled
 from retentio.llm.text_arrays import find_words, mix, shingle_hashes, text_chunks, word_hashes
 from retentio.sources.tables import checkpointed
 
@@ -216,12 +217,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 .select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
     column = Window.partitionBy("shingle")
-    shared = checkpointed(_proposing_columns(docs, np.sort(frequent))
+    shared = settled(_proposing_columns(docs, np.sort(frequent))
                           .withColumns({"low": F.min("set_key").over(column),
                                         "high": F.max("set_key").over(column)})
                           .where(F.col("low") != F.col("high")).drop("low", "high"))
     ends = checkpointed(_end_pairs(shared))
-    links = checkpointed(_similar(ends, docs, rows))
+    links = settled(_similar(ends, docs, rows))
     roots = component_roots(links)
 
     grouped = (shared.select("shingle", "set_key", "size")

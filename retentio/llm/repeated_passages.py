@@ -31,16 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.llm.storage import settled
 from retentio.llm.text_arrays import (
     Chunk,
     byte_values,
     find_words,
     range_hashes,
-    sequence_hashes,
+    run_values,
     text_chunks,
     word_hashes,
 )
-from retentio.sources.tables import checkpointed
 
 #: An anchor in more than one of this many documents counts as common.
 COMMON_ONE_IN = 1000
@@ -83,28 +83,25 @@ def _anchors(units: _Units, length: int, seed: int,
 
     `among` limits the windows that count.
     """
-    hashes = sequence_hashes(units.values, seed)
+    least, reach = run_values(units.values, seed), 1
     width = length - seed + 1
-    least, reach = hashes, 1
     while reach * 2 <= width:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     if width > reach:
         least = np.minimum(least[:len(least) - width + reach], least[width - reach:])
-    counts = np.diff(units.offsets)
-    text = np.repeat(np.arange(len(counts)), counts)[:len(least)]
-    inside = np.zeros(len(least) + 1, dtype=bool)
-    inside[:-1] = np.arange(len(least)) + length <= units.offsets[1:][text]
-    if among is not None:
-        inside[:-1] &= among[:len(least)]
+    n = len(least)
+    inside = np.zeros(n + 1, dtype=bool)
+    inside[:n] = True if among is None else among[:n]
+    across = (units.offsets[1:-1, None] - np.arange(1, length)).ravel()  # windows that leave their text
+    inside[across[(across >= 0) & (across < n)]] = False
     turns = inside.copy()  # where a run begins, or the windows after one do not count
-    turns[1:-1] &= (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | ~inside[:-2]
+    turns[1:n] &= (least[1:] != least[:-1]) | ~inside[:n - 1]
     turns[1:] |= inside[:-1] & ~inside[1:]
     turns = np.flatnonzero(turns)
-    starts = np.flatnonzero(inside[turns])
-    ends = turns[starts + 1] if len(starts) else starts
-    starts = turns[starts]
-    return least[starts], text[starts], starts, ends
+    begins = np.flatnonzero(inside[turns])
+    starts, ends = turns[begins], turns[np.minimum(begins + 1, len(turns) - 1)]
+    return least[starts], np.searchsorted(units.offsets, starts, side="right") - 1, starts, ends
 
 
 def _common_anchors(docs: DataFrame, rule: Passages, least: int) -> np.ndarray:
@@ -274,7 +271,7 @@ def repeated_ranges(docs: DataFrame, rule: Passages) -> DataFrame:
                       F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     groups = max(amount["bytes"] // _TEXT_BYTES_PER_GROUP, context.defaultParallelism)
     common = context.broadcast(_common_anchors(docs, rule, amount["docs"] // COMMON_ONE_IN))
-    shared = checkpointed(_shared_anchors(docs, rule, common))
+    shared = settled(_shared_anchors(docs, rule, common))
     pieces = (docs.join(shared, "doc_id", "left").select("doc_id", "text", "repeated", "open")
               .sortWithinPartitions("doc_id")
               .mapInArrow(_cut_pieces(rule, common, groups),

@@ -35,7 +35,7 @@ def _word_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """Sort suffixes by their first `depth` bytes, eight at a time among those still tied."""
     keys = _word_at(data, suffixes)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     suffixes, keys = suffixes[order], keys[order]
     new = np.ones(len(suffixes), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]

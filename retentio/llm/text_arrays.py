@@ -112,16 +112,23 @@ def word_hashes(chunk: Chunk, words: Words, fold_case: bool) -> np.ndarray:
     return range_hashes(values, words.starts, words.ends)
 
 
+def run_values(items: np.ndarray, size: int) -> np.ndarray:
+    """Polynomial of every run of `size` consecutive items (none if there are fewer)."""
+    if len(items) < size:
+        return np.zeros(0, dtype=np.uint64)
+    total, reach = items, 1
+    for bit in bin(size)[3:]:  # double the reach, and add one item where the size is odd
+        total = total[:-reach] * _SHINGLE_BASE ** np.uint64(reach) + total[reach:]
+        reach *= 2
+        if bit == "1":
+            total = total[:-1] * _SHINGLE_BASE + items[reach:]
+            reach += 1
+    return total
+
+
 def sequence_hashes(items: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of `size` consecutive items (none if there are fewer)."""
-    n = len(items) - size + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    total = items[:n].copy()
-    for i in range(1, size):
-        total *= _SHINGLE_BASE
-        total += items[i:n + i]
-    return mix(total)
+    return mix(run_values(items, size))
 
 
 def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray,

@@ -132,3 +132,49 @@ def _compare_pairs(pairs: list[tuple]) -> pa.RecordBatch:
         "near_edited": (own == changed).mean(axis=1),
         "near_next": (own == after).mean(axis=1),
     })
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
+    """Near-duplicate links (a, b, similarity) with a < b, proposed by fingerprints.
+
+    `docs` has a unique integer doc_id and text. Fingerprints are cut into
+    bands of four values, and documents that share a band are linked with the
+    smallest id in it, so a band of many copies gives one link each and not
+    all pairs. The Jaccard similarity of the five-word shingles decides each
+    link. Texts without words have none.
+    """
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = signatures(batch.column(1))
+            filled = np.flatnonzero((values != 0xFFFF).any(axis=1))
+            rows = values[filled].reshape(len(filled), FUNCTIONS // BAND_VALUES, BAND_VALUES).astype(np.uint64)
+            codes = (rows << np.arange(0, 64, 16, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": np.repeat(batch.column(0).to_numpy()[filled].astype(np.int64), codes.shape[1]),
+                "band": np.tile(np.arange(codes.shape[1], dtype=np.int32), len(filled)),
+                "code": codes.ravel().view(np.int64)})
+
+    @F.arrow_udf("double")
+    def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = zip(_shingle_sets(left), _shingle_sets(right))
+        return pa.array([len(np.intersect1d(a, b, assume_unique=True)) / len(np.union1d(a, b))
+                         for a, b in pairs], pa.float64())
+
+    docs = docs.select("doc_id", "text")
+    banded = docs.mapInArrow(bands, "doc_id bigint, band int, code bigint")
+    first = banded.groupBy("band", "code").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
+    links = (banded.join(first.where(F.col("a") < F.col("last")), ["band", "code"])
+             .where(F.col("doc_id") > F.col("a")).select("a", F.col("doc_id").alias("b")).distinct())
+    sides = (links.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+             .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return (sides.select("a", "b", jaccard("text_a", "text_b").alias("similarity"))
+            .where(F.col("similarity") >= similarity))
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for chunk in text_chunks(texts):
+        words = find_words(chunk)
+        shingles, offsets = shingle_hashes(word_hashes(chunk, words, fold_case=True),
+                                           words.offsets, SHINGLE_WORDS)
+        for start, end in zip(offsets[:-1], offsets[1:]):
+            yield np.unique(shingles[start:end])

@@ -132,7 +132,8 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> Network:
+def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS,
+          stride: int = TRAINING_STRIDE) -> Network:
     """Fit the network to all documents in `rounds` rounds of averaged local training."""
     weights = _initial().flat()
     for _ in range(rounds):
@@ -146,7 +147,7 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> Netw
             for batch in batches:
                 for chunk in text_chunks(batch.column(0)):
                     tokens, places = _tokens(chunk, words)
-                    places = places[::TRAINING_STRIDE]
+                    places = places[::stride]
                     for first in range(0, len(places), _BATCH):
                         _learn(network, squares, tokens, places[first:first + _BATCH])
                     seen += len(places)
@@ -164,17 +165,17 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> Netw
     return Network.from_flat(weights)
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = ROUNDS, stride: int = TRAINING_STRIDE) -> DataFrame:
     """Pseudo-log-likelihood of every whole text under a network trained on all of them.
 
     `docs` has doc_id and text. Returns doc_id, n_words, log_likelihood (sum
     over all words, natural logarithm) and mean_log_likelihood, by which
     texts of any length compare: the higher, the more like the corpus. A null
     text, or one without words, scores 0 with a null mean. Other columns are
-    not read.
+    not read. Training takes one word in `stride` from every document.
     """
     vocabulary = frequent_words(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((train(docs, vocabulary), vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast((train(docs, vocabulary, rounds, stride), vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, words = shared.value

@@ -57,27 +57,27 @@ def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
 def suffix_order(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
     """Order the wanted suffixes of `data` by their first `depth` bytes or more.
 
-    `data` ends in at least depth + 16 zero bytes; `wanted` marks suffixes
-    before them. Suffixes that agree so far stand together in any order.
+    `wanted` has an entry for each byte of the text and for one zero byte that
+    ends it; at least depth + 16 more zero bytes follow in `data`. Suffixes that agree so far stand together in any order.
     """
     n = len(wanted)
+    if not wanted.any():
+        return np.zeros(0, dtype=np.int64)
     rises = np.sign(data[1:n + 1].astype(np.int16) - data[:n])
     turns = np.flatnonzero(rises)
     following = np.searchsorted(turns, np.arange(n))
     smaller = np.ones(n, dtype=bool)  # than the suffix that starts one byte later
     known = following < len(turns)
     smaller[known] = rises[turns[following[known]]] > 0
+    smaller[n - 1] = True
     # an induced suffix needs its successors up to the next directly sorted one
     direct = np.flatnonzero(smaller)
-    upto = np.searchsorted(direct, np.arange(n))
-    upto = np.where(upto < len(direct), direct[np.minimum(upto, len(direct) - 1)], n - 1)
+    upto = direct[np.searchsorted(direct, np.arange(n))]
     marks = np.zeros(n + 1, dtype=np.int32)
     places = np.flatnonzero(wanted)
     np.add.at(marks, places, 1)
     np.add.at(marks, upto[places] + 1, -1)
     used = np.cumsum(marks[:-1]) > 0
-    if n:
-        smaller[n - 1] = True
 
     sorted_directly = _sort_directly(data, np.flatnonzero(used & smaller), depth)
     first = data[sorted_directly]

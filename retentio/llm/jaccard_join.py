@@ -8,12 +8,15 @@ that can reach the required similarity are computed:
 * two sets that share enough must share one of their first shingles in a
   common order, so only those columns propose pairs (shingles found in many
   documents come last in that order);
-* the shingles a pair shares in those columns are counted, and the pair is
-  discarded when count and sizes bound its overlap below what is needed;
-* each column first pairs its rows with the smallest and the largest row of
-  about their size, and afterwards only pairs of rows that those links left in different groups.
-
-Every remaining pair is decided by its exact overlap count.
+* in each column, the rows are paired with the smallest and the largest one of
+  about their size. The shingles a pair shares that way are counted, and the
+  pair is discarded when count and sizes bound its overlap below what is
+  needed. Every row then joins its best partner, which forms blocks of rows
+  that are likely alike;
+* each block is multiplied with itself, in tiles, and only the links that
+  connect its rows leave the task, however many rows are alike;
+* pairs of rows from different blocks are counted over all columns that they
+  share, and those that stay possible are decided by their exact overlap.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ PERCENT = 75
 #: A shingle in more than one of this many documents counts as frequent.
 FREQUENT_ONE_IN = 1000
 _WINDOW_SHINGLES = 2_000_000
+_TILE_ROWS = 1000
+_TILE_COLUMNS = 2048
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -145,7 +150,7 @@ def _counted_pairs(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.count(F.lit(1)).alias("found"))
             .where(_can_be_similar(F.col("a.size"), F.col("b.size"), F.col("found")))
-            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"), "found"))
 
 
 def _end_pairs(shared: DataFrame) -> DataFrame:
@@ -171,13 +176,10 @@ def _block_overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(result)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) of set keys whose exact overlap is large enough."""
-    needed = (pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-              .join(rows, "set_key").select("doc_id", "set_key"))
-    needed = checkpointed(needed)
-    if small_enough(needed):
-        needed = F.broadcast(needed)
+def _incidence_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole rows of the matrix, (set_key, row), for the wanted (doc_id, set_key)."""
+    if small_enough(wanted):
+        wanted = F.broadcast(wanted)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,8 +187,66 @@ def _similar(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
                 "set_key": batch.column(0),
                 "row": pa.array([s.tobytes() for s in _shingle_sets(batch.column(1))], pa.binary())})
 
-    found = (docs.join(needed, "doc_id").select("set_key", "text")
-             .mapInArrow(sets, "set_key bigint, row binary"))
+    return (docs.join(wanted, "doc_id").select("set_key", "text")
+            .mapInArrow(sets, "set_key bigint, row binary"))
+
+
+def _tile_links(rows: pa.Table) -> pa.Table:
+    """Multiply a tile with itself and return links (a, b) that connect all similar rows."""
+    keys = rows["set_key"].to_numpy()
+    keys, first = np.unique(keys, return_index=True)
+    sets = [np.frombuffer(rows["row"][int(i)].as_buffer(), np.uint64) for i in first]
+    sizes = np.array([len(s) for s in sets])
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    used = found > 1
+    number = np.cumsum(used) - 1
+    row, column = row[used[column]], number[column[used[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(used.sum()), _TILE_COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _TILE_COLUMNS])
+        part = np.zeros((len(sets), _TILE_COLUMNS), dtype=np.float32)
+        part[row[low:high], column[low:high] - start] = 1
+        overlap += part @ part.T
+    similar = overlap * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes)
+    np.fill_diagonal(similar, True)
+    label, before = np.arange(len(sets)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.where(similar, label, len(sets)).min(axis=1)
+    linked = label != np.arange(len(sets))
+    return pa.table({"a": keys[label[linked]], "b": keys[linked]})
+
+
+def _links_in_blocks(blocks: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links that connect the similar rows of every block (set_key, root).
+
+    Small blocks share a tile. A large one is spread over chunks, and each
+    pair of its chunks is a tile, so no task holds more than two chunks.
+    """
+    total = blocks.count()
+    tiles = total // _TILE_ROWS + 1
+    sizes = blocks.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _TILE_ROWS).cast("int").alias("chunks"))
+    chunk = F.pmod(F.xxhash64("set_key"), F.col("chunks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    tile = F.when(F.col("chunks") == 1, F.array(F.struct(
+        F.pmod(F.xxhash64("root"), F.lit(tiles)).alias("block"), F.lit(-1).alias("i"), F.lit(-1).alias("j"))
+    )).otherwise(F.transform(every, lambda other: F.struct(
+        F.col("root").alias("block"), F.least(chunk, other).alias("i"), F.greatest(chunk, other).alias("j"))))
+    placed = blocks.join(sizes, "root").select("set_key", F.inline(tile))
+    found = _incidence_rows(docs, checkpointed(rows.join(blocks.select("set_key"), "set_key")
+                                               .select("doc_id", "set_key")))
+    return (placed.join(found, "set_key").groupBy("block", "i", "j")
+            .applyInArrow(_tile_links, "a bigint, b bigint"))
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Keep the pairs (a, b) of set keys whose exact overlap is large enough."""
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+              .join(rows, "set_key").select("doc_id", "set_key"))
+    found = _incidence_rows(docs, checkpointed(wanted))
     left = found.select(F.col("set_key").alias("a"), F.col("row").alias("row_a"))
     right = found.select(F.col("set_key").alias("b"), F.col("row").alias("row_b"))
     overlap = F.arrow_udf(_block_overlaps, "bigint")
@@ -221,24 +281,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                           .withColumns({"low": F.min("set_key").over(column),
                                         "high": F.max("set_key").over(column)})
                           .where(F.col("low") != F.col("high")).drop("low", "high"))
-    ends = checkpointed(_end_pairs(shared))
-    links = settled(_similar(ends, docs, rows))
-    roots = component_roots(links)
-
-    grouped = (shared.select("shingle", "set_key", "size")
-               .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-               .withColumn("root", F.coalesce("root", "set_key"))
-               .withColumns({"low": F.min("root").over(column), "high": F.max("root").over(column)})
-               .where(F.col("low") != F.col("high")).drop("low", "high"))
-    one, two = (grouped.select("shingle", F.struct("set_key", "size").alias(side),
-                               F.col("root").alias(f"root_{side}")) for side in "ab")
+    ends = _end_pairs(shared)
+    partners = ends.select(F.inline(F.array(
+        F.struct(F.col("a").alias("a"), F.struct("found", "b").alias("best")),
+        F.struct(F.col("b").alias("a"), F.struct("found", F.col("a").alias("b")).alias("best")))))
+    best = partners.groupBy("a").agg(F.max("best").alias("best")).select("a", F.col("best.b").alias("b"))
+    blocks = component_roots(best)
+    blocks = settled(blocks.unionByName(blocks.select(F.col("root").alias("node"), "root")).distinct()
+                     .withColumnRenamed("node", "set_key"))
+    links = settled(_links_in_blocks(blocks, docs, rows))
+
+    near = F.broadcast(blocks) if small_enough(blocks) else blocks
+    placed_rows = shared.join(near, "set_key", "left")
+    one, two = (placed_rows.select("shingle", F.struct("set_key", "size").alias(side),
+                                   F.coalesce("root", "set_key").alias(f"block_{side}")) for side in "ab")
     size_a, size_b = F.col("a.size"), F.col("b.size")
     across = (one.join(two, "shingle")
-              .where((F.col("a.set_key") < F.col("b.set_key")) & (F.col("root_a") != F.col("root_b"))
+              .where((F.col("a.set_key") < F.col("b.set_key")) & (F.col("block_a") != F.col("block_b"))
                      & (F.least(size_a, size_b) >= _needed_overlap(size_a, size_b))))
-    across = _counted_pairs(across).join(ends, ["a", "b"], "left_anti")
-    links = links.unionByName(_similar(checkpointed(across), docs, rows))
-    roots = component_roots(links)
+    across = settled(_counted_pairs(across).select("a", "b"))
+    roots = component_roots(links.unionByName(_similar(across, docs, rows)))
 
     placed = (members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
               .withColumn("group", F.coalesce("root", "set_key")))

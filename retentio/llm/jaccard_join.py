@@ -8,11 +8,11 @@ that can reach the required similarity are computed:
 * two sets that share enough must share one of their first shingles in a
   common order, so only those columns propose pairs (shingles found in many
   documents come last in that order);
-* in each column, the rows are paired with the smallest and the largest one of
-  about their size. The shingles a pair shares that way are counted, and the
-  pair is discarded when count and sizes bound its overlap below what is
-  needed. Every row then joins its best partner, which forms blocks of rows
-  that are likely alike;
+* in each column, the rows are paired with the column's hub, the row whose
+  first shingles others share most. The shingles a pair shares that way are
+  counted, and the pair is discarded when count and sizes bound its overlap
+  below what is needed. Every row then joins its best partner, which forms
+  blocks of rows that are likely alike;
 * each block is multiplied with itself, in tiles, and only the links that
   connect its rows leave the task, however many rows are alike;
 * pairs of rows from different blocks are counted over all columns that they
@@ -153,14 +153,24 @@ def _counted_pairs(pairs: DataFrame) -> DataFrame:
             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"), "found"))
 
 
-def _end_pairs(shared: DataFrame) -> DataFrame:
-    """Each column's sets paired with the smallest and largest one of about their size."""
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of each column's sets with the column's hub among sets of about their size.
+
+    The hub is the set with the largest share of its first shingles in other
+    sets, too. Among edited copies of one text that is the least edited one,
+    which is the most similar to the others.
+    """
+    common = shared.groupBy("set_key").agg(F.count(F.lit(1)).alias("common"))
+    if small_enough(common):
+        common = F.broadcast(common)
+    ranked = shared.join(common, "set_key").select(
+        "shingle", "size", F.struct("set_key", "size").alias("a"),
+        F.struct((F.col("common") / _first_shingles(F.col("size"))).alias("share"), "set_key", "size")
+        .alias("rank"))
     alike = Window.partitionBy("shingle", F.floor(F.log(100 / PERCENT, F.col("size"))))
-    own = F.struct("set_key", "size")
-    ends = (shared.select(own.alias("a"), F.min(own).over(alike).alias("low"),
-                          F.max(own).over(alike).alias("high"))
-            .select("a", F.explode(F.array("low", "high")).alias("b")))
-    return _counted_pairs(ends.where(F.col("a.set_key") != F.col("b.set_key")))
+    hubs = ranked.select("a", F.max("rank").over(alike).alias("hub"))
+    return _counted_pairs(hubs.where(F.col("a.set_key") != F.col("hub.set_key"))
+                          .select("a", F.struct("hub.set_key", "hub.size").alias("b")))
 
 
 def _block_overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -281,8 +291,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                           .withColumns({"low": F.min("set_key").over(column),
                                         "high": F.max("set_key").over(column)})
                           .where(F.col("low") != F.col("high")).drop("low", "high"))
-    ends = _end_pairs(shared)
-    partners = ends.select(F.inline(F.array(
+    pairs = _hub_pairs(shared)
+    partners = pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("a"), F.struct("found", "b").alias("best")),
         F.struct(F.col("b").alias("a"), F.struct("found", F.col("a").alias("b")).alias("best")))))
     best = partners.groupBy("a").agg(F.max("best").alias("best")).select("a", F.col("best.b").alias("b"))

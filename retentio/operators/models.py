@@ -7,6 +7,8 @@ fit with distributed passes over those feature rows.
 
 from __future__ import annotations
 
+import math
+
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -137,7 +139,10 @@ def next_order_forecast(facts: DataFrame, dimension: DataFrame,
     rounded half away from zero to whole days. The typical gap is the median
     of the customers' mean gaps (an approximate percentile, so every
     customer weighs the same). Customers with few gaps lean on the typical
-    gap; long histories lean on their own. On held-out orders this beat both
+    gap; long histories lean on their own. An order that is already overdue on
+    the last day of the facts is expected after that day: the days gone by
+    count, and the wait goes on as if it began anew, half of all such waits
+    ending within ln 2 of the expected gap. On held-out orders this beat both
     a customer's plain mean gap and one typical gap for everyone.
     """
     gaps = facts.filter(F.col("customer_id").isNotNull())
@@ -151,6 +156,10 @@ def next_order_forecast(facts: DataFrame, dimension: DataFrame,
     active = dimension.filter(F.col("customer_status") == "Active").select("customer_id").distinct()
     expected = rounded_mean(F.coalesce(F.col("gap_sum"), F.lit(0)) + typical * prior_gaps,
                             F.col("gap_n") + prior_gaps, 0, 12, input_scale=0).cast("int")
+    last_day = facts.agg(F.max("order_date")).scalar()
+    elapsed = F.datediff(last_day, F.col("last_order_date"))
+    expected = F.when(expected > elapsed, expected).otherwise(
+        elapsed + F.greatest(F.lit(1), F.ceil(expected * math.log(2)))).cast("int")
     basis = F.when(F.col("gap_n") > 0, F.lit("own and typical gaps")).otherwise(
         F.lit("typical gap"))
     return own.join(active, "customer_id").select(

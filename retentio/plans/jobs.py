@@ -422,6 +422,17 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, "csv_ingest", "raw_lines", csv_export.strict_records(records))
 
 
+def raw_path_load(spark: SparkSession, path: str, delimiter: str = ",", header: bool = True,
+                  warehouse_dir: str | None = None) -> DataFrame:
+    """Delimited files under `path` as the stored raw line table.
+
+    A record with other than 21 fields fails the load, which leaves the
+    earlier table as it was.
+    """
+    return _store(spark, "raw_path_load", "raw_lines",
+                  csv_export.read_sales_csv(spark, path, delimiter, header), warehouse_dir)
+
+
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good CSV records as raw lines; ragged records go to a quarantine table."""
     _, records = _csv_records(spark, data_dir)
@@ -488,7 +499,8 @@ def probabilistic_ltv_model(spark: SparkSession, data_dir: str,
     """Expected purchases and revenue per customer over the next `horizon_weeks`."""
     from retentio.operators import lifetime
 
-    history = checkpointed(lifetime.purchase_history(warehouse(spark, data_dir).facts))
+    facts = warehouse(spark, data_dir, count_lines_once=True).facts
+    history = checkpointed(lifetime.purchase_history(facts))
     params = lifetime.fit(history)
     target = warehouse_path(spark, "probabilistic_ltv_model")
     spark.createDataFrame([params]).write.mode("overwrite").json(os.path.join(target, "params"))

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
+from retentio.plans import jobs
+from retentio.plans.warehouse import Warehouse
 from retentio.sources import csv_export
+from retentio.sources.tables import stored_table
 
 HEADER = ",".join(["Row Id"] + [f"c{i}" for i in range(20)])
 
@@ -37,9 +41,8 @@ def brute_parse(body: str):
         elif ch == ",":
             fields.append(field if field or quoted else None)
             field, quoted, started = "", False, True
-        elif ch in "\r\n":
-            if ch == "\r" and i + 1 < len(body) and body[i + 1] == "\n":
-                i += 1
+        elif ch == "\n" or body[i:i + 2] == "\r\n":
+            i += ch == "\r"
             fields.append(field if field or quoted else None)
             records.append(fields)
             fields, field, quoted, started = [], "", False, False
@@ -107,18 +110,51 @@ def test_landed_files_parse_like_brute_force(spark, data_root):
     assert got == want
 
 
-def test_reading_export_files_from_a_folder(spark, scratch):
+def test_lone_carriage_return_stays_in_its_field(spark):
+    body = "\n".join([HEADER, record("a\rb", '"c\r\nd\re"', *["x"] * 19), record(*["y"] * 21)])
+    files = spark.createDataFrame([(1, body)], "file_id bigint, body string")
+    got = [list(r.fields) for r in csv_export.parse_records(files).orderBy("record_no").collect()]
+    assert got == brute_parse(body) == [["a\rb", "c\r\nd\re", *["x"] * 19], ["y"] * 21]
+
+
+def test_loading_delimited_files_from_a_path(spark, scratch):
     from golden import GOLDEN_CSV, golden_rows
 
     folder = os.path.join(scratch, "exports")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
         f.write(GOLDEN_CSV.replace("\n", "\r\n"))
+    odd = [' a"b ', "", None, "c\nd", "e,f", *["é"] * 16]  # made up for the test
     with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
-        f.write(FILES[1][1])
-    lines = csv_export.read_sales_csv(spark, folder, strict=False)
-    got = sorted(tuple(r) for r in lines.collect())
-    want = sorted(golden_rows() + [tuple(r) for r in brute_parse(FILES[1][1]) if len(r) == 21])
-    assert got == want
-    with pytest.raises(Exception, match="wrong field count"):
-        csv_export.read_sales_csv(spark, folder).collect()
+        f.write(HEADER + "\n" + ",".join("" if v is None else '"' + v.replace('"', '""') + '"'
+                                         for v in odd) + "\n")
+    stored = jobs.raw_path_load(spark, folder, warehouse_dir=scratch)
+    assert Counter(map(tuple, stored.collect())) == Counter([*golden_rows(), tuple(odd)])
+    with open(os.path.join(folder, "c.csv"), "w") as f:
+        f.write(HEADER + "\n" + ",".join(["short"] * 20) + "\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        jobs.raw_path_load(spark, folder, warehouse_dir=scratch)
+    assert stored_table(spark, os.path.join(scratch, "raw_path_load", "raw_lines")).count() == 13
+    bars = os.path.join(scratch, "bars.txt")
+    with open(bars, "w") as f:
+        f.write("|".join(map(str, range(21))) + "\n")
+    loaded = csv_export.read_sales_csv(spark, bars, sep="|", header=False)
+    assert [tuple(r) for r in loaded.collect()] == [tuple(map(str, range(21)))]
+
+
+def test_landed_file_jobs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    records = csv_export.parse_records(spark.read.parquet(os.path.join(folder, "csv_files.parquet")))
+    counts = Counter(r.field_count == 21 for r in records.collect())
+    assert jobs.csv_ingest_quarantine(spark, folder).count() == counts[True]
+    audit = jobs.csv_file_audit(spark, folder).collect()
+    assert sum(r.data_records for r in audit) == counts.total()
+    assert sum(r.ragged_records for r in audit) == counts[False]
+    if counts[False]:
+        with pytest.raises(Exception, match="wrong field count"):
+            jobs.csv_ingest(spark, folder)
+    else:
+        assert jobs.csv_ingest(spark, folder).count() == counts[True]
+    summary = jobs.csv_warehouse_build(spark, folder)
+    lines = csv_export.good_records(records).drop("file_id", "record_no")
+    assert summary.count() == Warehouse(lines).summary.count() > 0

@@ -40,7 +40,8 @@ def test_next_order_after_last_order(spark, sample_dir):
     forecast = jobs.next_order_forecast(spark, sample_dir)
     active = jobs.warehouse(spark, sample_dir).dimension.filter("customer_status = 'Active'")
     assert forecast.count() == active.select("customer_id").distinct().count()
-    assert forecast.filter(F.col("predicted_next_order_date") < F.col("last_order_date")).count() == 0
+    last_day = jobs.dataset_anchor(spark, sample_dir).first()[0]
+    assert forecast.filter(F.col("predicted_next_order_date") <= F.lit(last_day)).count() == 0
 
 
 def test_lifetime_model_predicts_held_out_purchases(spark, data_root):

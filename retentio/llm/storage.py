@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame
 
 from retentio.sources.tables import checkpointed
 
+HANDOVER_SECONDS = 1.5
+
 
 def settled(df: DataFrame) -> DataFrame:
     """Checkpoint `df` and let go of the shuffle files that led to it.
@@ -15,10 +18,12 @@ def settled(df: DataFrame) -> DataFrame:
     Spark deletes shuffle files once the driver's JVM has collected the plan
     that wrote them. A large heap may not be collected for half an hour, in
     which every finished step would keep its files on the executors' disks.
+    Python gives its hold on the plan back in the background, hence the wait.
     """
     spark = df.sparkSession
     stored = checkpointed(df)
     del df
     gc.collect()
+    time.sleep(HANDOVER_SECONDS)
     spark.sparkContext._jvm.System.gc()
     return stored

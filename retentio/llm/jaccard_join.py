@@ -220,7 +220,7 @@ def _tile_links(rows: pa.Table) -> pa.Table:
         part = np.zeros((len(sets), _TILE_COLUMNS), dtype=np.float32)
         part[row[low:high], column[low:high] - start] = 1
         overlap += part @ part.T
-    similar = overlap * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes)
+    similar = overlap.astype(np.int64) * (100 + PERCENT) >= PERCENT * (sizes[:, None] + sizes)
     np.fill_diagonal(similar, True)
     label, before = np.arange(len(sets)), None
     while before is None or (label != before).any():

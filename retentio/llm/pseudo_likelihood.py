@@ -2,9 +2,10 @@
 
 The network sees two words on either side of each word and predicts the word
 between them; a document's score is the sum of the log-probabilities of all
-its words. The vocabulary has a fixed size: the most frequent words of the
-corpus, counted over all documents, have a token each, and the rest share 64
-tokens by hash.
+its words. The network has a fixed number of tokens: the most frequent words of
+the corpus have one each, and the rest share 64 tokens by hash. All words are
+counted in a table that grows with the corpus, and a word's probability is that
+of its token times the word's share of the token's occurrences.
 
 Training is data-parallel. In each round every Spark task starts from the
 same weights, takes gradient steps over its own documents (one word in
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.text_arrays import find_words, text_chunks, word_hashes
+from retentio.sources.tables import checkpointed
 
 FREQUENT_WORDS = 192
 SHARED_TOKENS = 64
@@ -30,6 +32,8 @@ TOKENS = FREQUENT_WORDS + SHARED_TOKENS
 EDGE = TOKENS  # stands before and after a text
 PLACES = (-2, -1, 1, 2)
 HIDDEN = 32
+#: Every task holds the shares of words that are at least one in this many; others are joined.
+COMMON_ONE_IN = 1 << 20
 ROUNDS = 2
 TRAINING_STRIDE = 16
 _BATCH = 512
@@ -61,8 +65,8 @@ def _initial() -> Network:
                    np.zeros(TOKENS, dtype=np.float32))
 
 
-def _tokens(chunk, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of all texts with two edge tokens around each text, and where words stand."""
+def _tokens(chunk, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all texts with two edge tokens around each text, where words stand, and their hashes."""
     words = find_words(chunk)
     hashes = word_hashes(chunk, words, fold_case=True)
     found = (FREQUENT_WORDS + hashes % np.uint64(SHARED_TOKENS)).astype(np.int64)
@@ -73,7 +77,7 @@ def _tokens(chunk, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(len(found)) + 2 * (text + 1)
     tokens = np.full(len(found) + 2 * len(words.offsets), EDGE)
     tokens[places] = found
-    return tokens, places
+    return tokens, places, hashes
 
 
 def _hidden(network: Network, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -116,8 +120,8 @@ def _learn(network: Network, squares: Network, tokens: np.ndarray, places: np.nd
         weights -= _RATE * slope / (np.sqrt(past) + 1e-6)
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all documents (A-Z read as a-z)."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Rows (word, n): hash and number of occurrences of every word (A-Z read as a-z)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [word_hashes(chunk, find_words(chunk), fold_case=True)
@@ -126,12 +130,25 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
                 values, found = np.unique(np.concatenate(hashes), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"word": values.view(np.int64), "n": found})
 
-    top = (docs.select("text").mapInArrow(count, "word bigint, n bigint")
-           .groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas())
+    return checkpointed(docs.select("text").mapInArrow(count, "word bigint, n bigint")
+                        .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that have a token each."""
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
+def word_shares(counts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Rows (word, n, log_share) of all words that share a token with others."""
+    rest = (counts.where(~F.col("word").isin(vocabulary.view(np.int64).tolist()))
+            .withColumn("token", F.pmod("word", F.lit(SHARED_TOKENS))))
+    totals = rest.groupBy("token").agg(F.sum("n").alias("total"))
+    return (rest.join(F.broadcast(totals), "token")
+            .select("word", "n", F.ln(F.col("n") / F.col("total")).alias("log_share")))
+
+
 def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS,
           stride: int = TRAINING_STRIDE) -> Network:
     """Fit the network to all documents in `rounds` rounds of averaged local training."""
@@ -146,7 +163,7 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS,
             seen = 0
             for batch in batches:
                 for chunk in text_chunks(batch.column(0)):
-                    tokens, places = _tokens(chunk, words)
+                    tokens, places, _ = _tokens(chunk, words)
                     places = places[::stride]
                     for first in range(0, len(places), _BATCH):
                         _learn(network, squares, tokens, places[first:first + _BATCH])
@@ -174,26 +191,48 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS, stride: int = TRAININ
     text, or one without words, scores 0 with a null mean. Other columns are
     not read. Training takes one word in `stride` from every document.
     """
-    vocabulary = frequent_words(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((train(docs, vocabulary, rounds, stride), vocabulary))
+    counts = word_counts(docs)
+    vocabulary = frequent_words(counts)
+    shares = word_shares(counts, vocabulary)
+    n_words = counts.agg(F.sum("n")).first()[0] or 0
+    common = shares.where(F.col("n") * COMMON_ONE_IN >= n_words).toPandas().sort_values("word")
+    shared = docs.sparkSession.sparkContext.broadcast((
+        train(docs, vocabulary, rounds, stride), vocabulary,
+        common["word"].to_numpy(np.int64), common["log_share"].to_numpy(np.float64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, words = shared.value
+        network, words, known, log_shares = shared.value
         for batch in batches:
             totals, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
-            for chunk in text_chunks(batch.column(1)):
-                tokens, places = _tokens(chunk, words)
+            rare, n_rare = [np.zeros(0, np.int64)], np.zeros(batch.num_rows, dtype=np.int64)
+            for chunk in text_chunks(batch.column(2)):
+                tokens, places, hashes = _tokens(chunk, words)
                 cuts = np.searchsorted(places, np.flatnonzero(tokens == EDGE)[1::2])
                 counts = np.diff(cuts)
                 rows = chunk.first + np.arange(len(counts))
                 sizes[rows] = counts
-                chances = _log_chances(network, tokens, places)
-                totals[rows] = np.add.reduceat(np.append(chances, 0), cuts[:-1],
-                                               dtype=np.float64) * (counts > 0)
-            mean = totals / np.maximum(sizes, 1)
+                chances = _log_chances(network, tokens, places).astype(np.float64)
+                sharing = np.flatnonzero(tokens[places] >= FREQUENT_WORDS)
+                codes = hashes[sharing].view(np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    found = known[at] == codes
+                    chances[sharing[found]] += log_shares[at[found]]
+                    sharing, codes = sharing[~found], codes[~found]
+                rare.append(codes)
+                n_rare[rows] = np.diff(np.searchsorted(sharing, cuts))
+                totals[rows] = np.add.reduceat(np.append(chances, 0), cuts[:-1]) * (counts > 0)
+            ends = np.concatenate(([0], np.cumsum(n_rare))).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).cast(pa.int64()), "n_words": sizes,
-                "log_likelihood": totals, "mean_log_likelihood": pa.array(mean, mask=sizes == 0)})
-
-    return docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id bigint, n_words bigint, log_likelihood double, mean_log_likelihood double")
+                "row": batch.column(0), "doc_id": batch.column(1).cast(pa.int64()), "n_words": sizes,
+                "total": totals, "rare": pa.ListArray.from_arrays(ends, np.concatenate(rare))})
+
+    scored = checkpointed(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+        .mapInArrow(score, "row bigint, doc_id bigint, n_words bigint, total double, rare array<bigint>"))
+    rest = (scored.select("row", F.explode("rare").alias("word")).join(shares, "word")
+            .groupBy("row").agg(F.sum("log_share").alias("rest")))
+    return (scored.join(rest, "row", "left")
+            .select("doc_id", "n_words", (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", F.when(
+                F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

@@ -8,9 +8,8 @@ counted in a table that grows with the corpus, and a word's probability is that
 of its token times the word's share of the token's occurrences.
 
 Training is data-parallel. In each round every Spark task starts from the
-same weights, takes gradient steps over its own documents (one word in
-`TRAINING_STRIDE`, in every document), and Spark averages the weights by the
-number of words behind them.
+same weights, takes gradient steps over every word of its own documents, and
+Spark averages the weights by the number of words behind them.
 """
 
 from __future__ import annotations
@@ -35,7 +34,6 @@ HIDDEN = 32
 #: Every task holds the shares of words that are at least one in this many; others are joined.
 COMMON_ONE_IN = 1 << 20
 ROUNDS = 2
-TRAINING_STRIDE = 16
 _BATCH = 512
 _RATE = 0.1
 
@@ -112,9 +110,11 @@ def _learn(network: Network, squares: Network, tokens: np.ndarray, places: np.nd
     error[np.arange(len(places)), tokens[places]] -= 1
     error /= len(places)
     back = (error @ network.output.T) * (1 - hidden * hidden)
-    slopes = [np.zeros_like(network.neighbours), hidden.T @ error, error.sum(axis=0)]
-    for table, step in zip(slopes[0], PLACES):
-        np.add.at(table, tokens[places + step], back)
+    columns = np.arange(HIDDEN)
+    tables = [np.bincount((tokens[places + step][:, None] * HIDDEN + columns).ravel(), back.ravel(),
+                          (TOKENS + 1) * HIDDEN) for step in PLACES]
+    slopes = [np.array(tables, dtype=np.float32).reshape(network.neighbours.shape),
+              hidden.T @ error, error.sum(axis=0)]
     for weights, past, slope in zip(network, squares, slopes):
         past += slope * slope
         weights -= _RATE * slope / (np.sqrt(past) + 1e-6)
@@ -149,8 +149,7 @@ def word_shares(counts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             .select("word", "n", F.ln(F.col("n") / F.col("total")).alias("log_share")))
 
 
-def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS,
-          stride: int = TRAINING_STRIDE) -> Network:
+def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> Network:
     """Fit the network to all documents in `rounds` rounds of averaged local training."""
     weights = _initial().flat()
     for _ in range(rounds):
@@ -164,7 +163,6 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS,
             for batch in batches:
                 for chunk in text_chunks(batch.column(0)):
                     tokens, places, _ = _tokens(chunk, words)
-                    places = places[::stride]
                     for first in range(0, len(places), _BATCH):
                         _learn(network, squares, tokens, places[first:first + _BATCH])
                     seen += len(places)
@@ -182,14 +180,14 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS,
     return Network.from_flat(weights)
 
 
-def score_documents(docs: DataFrame, rounds: int = ROUNDS, stride: int = TRAINING_STRIDE) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Pseudo-log-likelihood of every whole text under a network trained on all of them.
 
     `docs` has doc_id and text. Returns doc_id, n_words, log_likelihood (sum
     over all words, natural logarithm) and mean_log_likelihood, by which
     texts of any length compare: the higher, the more like the corpus. A null
     text, or one without words, scores 0 with a null mean. Other columns are
-    not read. Training takes one word in `stride` from every document.
+    not read.
     """
     counts = word_counts(docs)
     vocabulary = frequent_words(counts)
@@ -197,7 +195,7 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS, stride: int = TRAININ
     n_words = counts.agg(F.sum("n")).first()[0] or 0
     common = shares.where(F.col("n") * COMMON_ONE_IN >= n_words).toPandas().sort_values("word")
     shared = docs.sparkSession.sparkContext.broadcast((
-        train(docs, vocabulary, rounds, stride), vocabulary,
+        train(docs, vocabulary, rounds), vocabulary,
         common["word"].to_numpy(np.int64), common["log_share"].to_numpy(np.float64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

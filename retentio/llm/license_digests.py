@@ -1,13 +1,16 @@
 """Recognise licence texts and notices by the digest of their canonical form.
 
 The canonical form ignores what may vary between copies of one licence:
-case, punctuation, white space, copyright lines and equivalent spellings.
+case, punctuation, white space, titles, copyright lines, equivalent spellings
+and, in licences of the BSD kind, the names of the owners.
 Whole documents, and single lines for one-line notices, are hashed and
 joined with the digests of the known texts.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ EQUIVALENT_SPELLINGS = {
     "copyright holder": "copyright owner",
     "favour": "favor",
     "favourite": "favorite",
+    "https://": "http://",
+    "gnu library general": "gnu lesser general",
     "fulfil ": "fulfill ",
     "fulfilment": "fulfillment",
     "initialise": "initialize",
@@ -46,9 +51,31 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-#: Notices that name a licence in one line, and short licences in full.
+#: Canonical lines that copies of one licence have or leave out: titles, copyright lines and addresses.
+OPTIONAL_LINE = (r"^(©|copyright(c|©|\d|yyyy)|allrightsreserved$"
+                 r"|(the)?(mit|expat|x11|isc|bsd\w*|\w{0,20}bsd)license(mit|expat|x11|isc|bsd\w*)?$"
+                 r"|(gnu\w{0,20}publiclicense|gnufreedocumentationlicense|apachelicense)(version\d+[a-z]+\d{4})?$"
+                 r"|mozillapubliclicense(version\d+)?$|version\d+[a-z]+\d{4}$"
+                 r"|(51franklinst|59templeplace|675massave)\w*$|httpfsforg$)")
+
+#: Words that only licences of the BSD kind have, and their parts that name the owner or number a clause.
+BSD_WORDS = "redistributionanduseinsourceandbinaryforms"
+BSD_VARIABLE_PARTS = {
+    r"\d?(redistributionsofsource|redistributionsinbinary|alladvertisingmaterials|neitherthename)": "$1",
+    r"softwaredevelopedby.{1,200}?neitherthename": "softwaredevelopedbyneitherthename",
+    r"neitherthenames?of.{1,200}?contributorsmaybeused": "neitherthenameofcontributorsmaybeused",
+    r"softwareisprovidedby.{1,200}?asisandany": "softwareisprovidedbyasisandany",
+    r"innoeventshall.{1,200}?beliable": "innoeventshallbeliable",
+}
+
+#: Words after the terms of long licences; advice on how to apply them may follow, and its wording varies.
+END_OF_TERMS = "endoftermsandconditions"
+ADVICE = END_OF_TERMS + r"((appendix)?howtoapply.{0,3000})?$"
+
+#: Notices that name a licence in one line, and short licences in full; longer ones are in licenses/.
 KNOWN_LICENSES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   'Licensed under the Apache License, Version 2.0 (the "License");'],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
@@ -88,19 +115,31 @@ PERFORMANCE OF THIS SOFTWARE."""],
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The bundled licences as rows (license_id, text)."""
-    return spark.createDataFrame(
-        [(name, text) for name, texts in KNOWN_LICENSES.items() for text in texts],
-        "license_id string, text string")
+    rows = [(name, text) for name, texts in KNOWN_LICENSES.items() for text in texts]
+    for file in resources.files(__package__).joinpath("licenses").iterdir():
+        rows.append((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")))
+    return spark.createDataFrame(rows, "license_id string, text string")
 
 
 def canonical_lines(text: Column) -> Column:
-    """Canonical form of each line: letters and digits only, copyright lines empty."""
+    """Canonical form of each line: letters and digits only, optional lines empty."""
     folded = F.lower(F.coalesce(text, F.lit("")))
     for spelling, same in EQUIVALENT_SPELLINGS.items():
         folded = F.replace(folded, F.lit(spelling), F.lit(same))
     lines = F.regexp_replace(folded, r"[^\p{L}\p{N}\n©]+", "")
     return F.transform(F.split(lines, "\n"), lambda line: F.when(
-        line.rlike(r"^(©|copyright(c|©|\d))"), "").otherwise(line))
+        line.rlike(OPTIONAL_LINE), "").otherwise(line))
+
+
+def canonical_text(lines: Column) -> Column:
+    """Canonical form of a whole text from its canonical lines."""
+    whole = F.array_join(lines, "")
+    general = whole
+    for part, same in BSD_VARIABLE_PARTS.items():
+        general = F.regexp_replace(general, part, same)
+    return (F.when(F.contains(whole, F.lit(BSD_WORDS)), general)
+            .when(F.contains(whole, F.lit(END_OF_TERMS)), F.regexp_replace(whole, ADVICE, ""))
+            .otherwise(whole))
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -112,11 +151,11 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     whole text matches). A null text, or one without letters and digits, has
     no licence. Repeated licence texts count once. Other columns are not read.
     """
-    known = (licenses.select("license_id", F.sha2(F.array_join(canonical_lines(F.col("text")), ""), 256)
+    known = (licenses.select("license_id", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256)
                              .alias("digest"))
              .where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    whole = F.array(F.struct(F.array_join("lines", "").alias("unit"), F.lit(True).alias("whole")))
+    whole = F.array(F.struct(canonical_text(F.col("lines")).alias("unit"), F.lit(True).alias("whole")))
     each = F.transform("lines", lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole")))
     units = (lines.select("doc_id", F.inline(F.concat(whole, each)))
              .where(F.col("unit") != "")

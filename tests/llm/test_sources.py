@@ -50,6 +50,27 @@ def test_licences_match_despite_case_spelling_and_copyright_lines(spark, odd_doc
     assert license_digests.find_licenses(no_docs, known).count() == 0
 
 
+def test_whole_licences_match_with_titles_owners_and_without_advice(spark):
+    known = license_digests.known_licenses(spark)
+    whole = {r.license_id: r.text for r in known.collect() if len(r.text) > 1000}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause",
+            "BSD-3-Clause"} <= set(whole)
+    apache = max((r.text for r in known.collect() if r.license_id == "Apache-2.0"), key=len)
+    bsd = (whole["BSD-3-Clause"].replace("the University nor", "Somebody Else nor").replace("3. ", "* ")
+           .replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE OWNER OR"))
+    texts = {"MIT": "MIT License\n\nCopyright (c) 2020 Somebody\nAll rights reserved.\n"
+                    + license_digests.KNOWN_LICENSES["MIT"][1],
+             "BSD-3-Clause": "BSD 3-Clause License\n\n" + bsd, "GPL-3.0": whole["GPL-3.0"],
+             "Apache-2.0": apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody")}
+    rows = list(enumerate(texts.values())) + [
+        (10, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not'),
+        (11, apache[:apache.index("APPENDIX")]), (12, "MIT License")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.license_id, r.whole_text) for r in license_digests.find_licenses(docs, known).collect()}
+    assert found == {(i, name, True) for i, name in enumerate(texts)} | {
+        (10, "Apache-2.0", False), (11, "Apache-2.0", True)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><p>no";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="cookie-notice">OK?</div>
 {}<aside>More</aside><form>Name <input></form><footer>&copy; Site</footer></body></html>"""

@@ -1,17 +1,18 @@
 """Extract the main text of web pages by removing each site's template.
 
-The markup of every element outside the article is hashed, and Spark counts
-on how many pages of a host it recurs. Elements that recur on many pages are
-the site's template and are deleted. Elements that say what they are (menus,
-footers, adverts, forms, comments and the like) go in any case, which covers
-hosts with few pages. An article is never taken for a template, however often
-a site repeats it.
+The markup of every block element is hashed, inside articles as well, and
+Spark counts on how many different pages of a host it recurs. Elements that
+recur on many pages are the site's template and are deleted. Elements that say
+what they are (menus, footers, adverts, forms, comments and the like) go in any
+case, which covers hosts with few pages. Of the blocks that remain, those in
+article elements are the main text unless most of the text is elsewhere.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.decontamination import small_enough
+from retentio.sources.tables import checkpointed
 
-#: A subtree is template if it is on at least this many pages of the host ...
+#: A subtree is template if it is on at least this many different pages of the host ...
 TEMPLATE_PAGES = 3
 #: ... and on at least this share of them.
 TEMPLATE_SHARE = 0.2
+#: Articles are the main text if they hold at least one in this many characters.
+ARTICLE_ONE_IN = 3
 
 #: Elements whose text never belongs to the article.
 DROPPED_TAGS = frozenset("""
@@ -68,20 +72,21 @@ def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
 class _Element:
     __slots__ = ("tag", "start", "dropped", "article", "first_block")
 
-    def __init__(self, tag: str, start: int, dropped: bool, article: bool, first_block: int) -> None:
+    def __init__(self, tag: str, start: int, dropped: bool, article: int, first_block: int) -> None:
         self.tag, self.start, self.dropped = tag, start, dropped
         self.article, self.first_block = article, first_block
 
 
-def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
-    """Blocks of text (text, in an article) and subtrees (hash, first block, last block + 1).
+def read_page(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, int, int]]]:
+    """Blocks of text (text, article) and subtrees (hash, first block, last block + 1).
 
-    Subtrees are the block elements outside articles. Dropped elements have
-    no blocks.
+    Articles count from 1, and blocks outside them have 0. Subtrees are the
+    block elements of the page. Dropped elements have no blocks.
     """
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int]] = []
     subtrees: list[tuple[int, int, int]] = []
-    stack = [_Element("", 0, False, False, 0)]
+    stack = [_Element("", 0, False, 0, 0)]
+    articles = 0
     words: list[str] = []
 
     def end_block() -> None:
@@ -92,7 +97,7 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
 
     def close(end: int) -> None:
         element = stack.pop()
-        if element.tag in BLOCK_TAGS and not element.article:
+        if element.tag in BLOCK_TAGS:
             markup = page[element.start:end]
             subtrees.append((xxhash.xxh64_intdigest(markup) - 2**63, element.first_block, len(blocks)))
 
@@ -121,9 +126,11 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
             close(found.start())
         if tag not in VOID_TAGS and not found["attributes"].endswith("/"):
             parent = stack[-1]
-            dropped = parent.dropped or _is_dropped(tag, found["attributes"], parent.article)
-            stack.append(_Element(tag, found.start(), dropped,
-                                  parent.article or tag in _ARTICLE_TAGS and not dropped, len(blocks)))
+            dropped = parent.dropped or _is_dropped(tag, found["attributes"], parent.article > 0)
+            article = parent.article
+            if not article and tag in _ARTICLE_TAGS and not dropped:
+                article = articles = articles + 1
+            stack.append(_Element(tag, found.start(), dropped, article, len(blocks)))
     if not stack[-1].dropped:
         words.append(page[at:])
     end_block()
@@ -133,39 +140,64 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The article's blocks, or without an article all blocks that are not template."""
+    """The page's main text: what is left without the template, and of that rather the articles.
+
+    An article that recurs for the most part and is longer than the rest of
+    the page is a copy of another page's main text and stays whole. Several
+    articles with little of the text are cards that lead to other pages.
+    """
     blocks, subtrees = read_page(page)
-    if any(article for _, article in blocks):
-        return "\n".join(text for text, article in blocks if article)
     gone = {i for code, first, last in subtrees if code in template for i in range(first, last)}
-    return "\n".join(text for i, (text, _) in enumerate(blocks) if i not in gone)
+    size, left = Counter(), Counter()
+    for i, (text, article) in enumerate(blocks):
+        size[article] += len(text)
+        left[article] += len(text) * (i not in gone)
+    for article in size:
+        if article and 2 * left[article] < size[article] > left.total() - left[article]:
+            gone -= {i for i, (_, owner) in enumerate(blocks) if owner == article}
+    kept = [block for i, block in enumerate(blocks) if i not in gone]
+    inside = sum(len(text) for text, article in kept if article)
+    if inside * ARTICLE_ONE_IN >= sum(len(text) for text, _ in kept):
+        kept = [block for block in kept if block[1]] or kept
+    elif len({article for _, article in kept if article}) > 1:
+        kept = [block for block in kept if not block[1]]
+    return "\n".join(text for text, _ in kept)
+
+
+def page_subtrees(pages: DataFrame) -> DataFrame:
+    """Rows (page, host, content, codes): every page's subtrees and a hash of its markup.
+
+    `pages` has page, host and html.
+    """
+    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, codes = [], []
+            for page in batch.column(2).to_pylist():
+                _, found = read_page(page or "")
+                contents.append(xxhash.xxh64_intdigest(page or "") - 2**63)
+                codes.append(list({code for code, first, last in found if last > first}))
+            yield pa.RecordBatch.from_pydict({
+                "page": batch.column(0), "host": batch.column(1), "content": pa.array(contents, pa.int64()),
+                "codes": pa.array(codes, pa.list_(pa.int64()))})
+
+    return (pages.where(F.col("host") != "").select("page", "host", "html")
+            .mapInArrow(subtrees, "page bigint, host string, content bigint, codes array<bigint>"))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Rows (host, template): hashes of the subtrees that recur across a host's pages.
+def site_templates(subtrees: DataFrame) -> DataFrame:
+    """Rows (host, code): the subtrees that recur on many different pages of a host.
 
-    `pages` has host and html. A template is short whatever the size of the
-    host, as a page has few subtrees and each counts only from a fixed share
-    of the pages on.
+    Pages with the same markup count as one.
     """
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts, codes = [], []
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = {code for code, first, last in read_page(page or "")[1] if last > first}
-                found.add(None)  # counts the page itself
-                hosts += [host] * len(found)
-                codes += found
-            yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()),
-                                              "code": pa.array(codes, pa.int64())})
-
-    counted = (pages.where(F.col("host") != "").select("host", "html")
-               .mapInArrow(subtrees, "host string, code bigint")
-               .groupBy("host", "code").agg(F.count(F.lit(1)).alias("n")))
-    sizes = counted.where(F.col("code").isNull()).select("host", F.col("n").alias("pages"))
-    return (counted.where(F.col("code").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(sizes, "host")
+    different = subtrees.groupBy("host", "content").agg(F.min_by("codes", "page").alias("codes"))
+    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    if small_enough(sizes):
+        sizes = F.broadcast(sizes)
+    return (different.select("host", F.explode("codes").alias("code"))
+            .groupBy("host", "code").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host")
             .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_set("code").alias("template")))
+            .select("host", "code"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -178,16 +210,23 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     row each; other columns are not read.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = site_templates(pages)
+    pages = (pages.select("page_id", "url", "html", host.alias("host"))
+             .withColumn("page", F.xxhash64("host", "html")))
+    subtrees = checkpointed(page_subtrees(pages))
+    templates = checkpointed(site_templates(subtrees))
     if small_enough(templates):
         templates = F.broadcast(templates)
+    found = checkpointed(subtrees.select("page", "host", F.explode("codes").alias("code"))
+                         .join(templates, ["host", "code"])
+                         .groupBy("page").agg(F.collect_set("code").alias("template")))
+    if small_enough(found):
+        found = F.broadcast(found)
 
     @F.arrow_udf("string")
     def text(htmls: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([main_text(page or "", set(template or ()))
                          for page, template in zip(htmls.to_pylist(), found.to_pylist())], pa.string())
 
-    return (pages.join(templates, "host", "left")
+    return (pages.join(found, "page", "left")
             .select("page_id", "url", text("html", "template").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("bigint")))

@@ -96,6 +96,25 @@ def test_recurring_subtrees_go_and_unique_ones_stay(spark):
     assert found[12][0].startswith("Welcome")
 
 
+def _page_texts(spark, bodies):
+    rows = [(i, f"https://{host}/{i}", f"<html><body>{body}</body></html>")
+            for i, (host, body) in enumerate(bodies)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_templates_in_articles_go_and_articles_are_only_a_hint(spark):
+    shared = "<div><p>Read our magazine every week</p></div>"
+    bodies = [("a", f"<article><p>{words(i, 40)}</p>{shared}</article>") for i in range(5)]
+    cards = "<article>One card</article><article>Two cards</article>"
+    bodies += [("b", f"<div><p>{words(50, 60)}</p></div>{cards}")]
+    edited = [words(60 + i, 30) for i in range(4)]  # one article with another last paragraph each time
+    bodies += [("c", "<article>" + "".join(f"<p>{t}</p>" for t in edited) + f"<p>Edit {i}</p></article>")
+               for i in range(4)]
+    assert _page_texts(spark, bodies) == ([words(i, 40) for i in range(5)] + [words(50, 60)] + [
+        "\n".join([*edited, f"Edit {i}"]) for i in range(4)])
+
+
 @pytest.fixture(scope="module")
 def corpus_folder(odd_docs, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))

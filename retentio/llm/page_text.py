@@ -25,8 +25,10 @@ from retentio.sources.tables import checkpointed
 
 #: A subtree is template if it is on at least this many different pages of the host ...
 TEMPLATE_PAGES = 3
-#: ... and on at least this share of them.
+#: ... and on at least this share of them ...
 TEMPLATE_SHARE = 0.2
+#: ... or on this many, however large the host is.
+MANY_PAGES = 50
 #: Articles are the main text if they hold at least one in this many characters.
 ARTICLE_ONE_IN = 3
 
@@ -81,7 +83,7 @@ def read_page(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, int, in
     """Blocks of text (text, article) and subtrees (hash, first block, last block + 1).
 
     Articles count from 1, and blocks outside them have 0. Subtrees are the
-    block elements of the page. Dropped elements have no blocks.
+    block elements below the body. Dropped elements have no blocks.
     """
     blocks: list[tuple[str, int]] = []
     subtrees: list[tuple[int, int, int]] = []
@@ -97,7 +99,7 @@ def read_page(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, int, in
 
     def close(end: int) -> None:
         element = stack.pop()
-        if element.tag in BLOCK_TAGS:
+        if element.tag in BLOCK_TAGS and element.tag != "body":
             markup = page[element.start:end]
             subtrees.append((xxhash.xxh64_intdigest(markup) - 2**63, element.first_block, len(blocks)))
 
@@ -165,7 +167,7 @@ def main_text(page: str, template: set[int]) -> str:
 
 
 def page_subtrees(pages: DataFrame) -> DataFrame:
-    """Rows (page, host, content, codes): every page's subtrees and a hash of its markup.
+    """Rows (page, host, content, codes): every page's subtrees and a hash of its text.
 
     `pages` has page, host and html.
     """
@@ -173,8 +175,8 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
         for batch in batches:
             contents, codes = [], []
             for page in batch.column(2).to_pylist():
-                _, found = read_page(page or "")
-                contents.append(xxhash.xxh64_intdigest(page or "") - 2**63)
+                blocks, found = read_page(page or "")
+                contents.append(xxhash.xxh64_intdigest("\n".join(text for text, _ in blocks)) - 2**63)
                 codes.append(list({code for code, first, last in found if last > first}))
             yield pa.RecordBatch.from_pydict({
                 "page": batch.column(0), "host": batch.column(1), "content": pa.array(contents, pa.int64()),
@@ -187,7 +189,7 @@ def page_subtrees(pages: DataFrame) -> DataFrame:
 def site_templates(subtrees: DataFrame) -> DataFrame:
     """Rows (host, code): the subtrees that recur on many different pages of a host.
 
-    Pages with the same markup count as one.
+    Pages with the same text count as one, so copies of a page make no template.
     """
     different = subtrees.groupBy("host", "content").agg(F.min_by("codes", "page").alias("codes"))
     sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
@@ -196,7 +198,7 @@ def site_templates(subtrees: DataFrame) -> DataFrame:
     return (different.select("host", F.explode("codes").alias("code"))
             .groupBy("host", "code").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host")
-            .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .where(F.col("n") >= F.least(F.lit(MANY_PAGES), TEMPLATE_SHARE * F.col("pages")))
             .select("host", "code"))
 
 

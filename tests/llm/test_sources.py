@@ -115,6 +115,13 @@ def test_templates_in_articles_go_and_articles_are_only_a_hint(spark):
         "\n".join([*edited, f"Edit {i}"]) for i in range(4)])
 
 
+def test_copies_make_no_template_and_many_pages_do_on_any_host(spark):
+    copies = [("a", f"<div><p>{words(1, 30)}</p></div>")] * 4
+    menu = "<div>Section menu</div>"
+    large = [("b", (menu if i < 60 else "") + f"<div>Story {i}</div>") for i in range(400)]
+    assert _page_texts(spark, copies + large) == [words(1, 30)] * 4 + [f"Story {i}" for i in range(400)]
+
+
 @pytest.fixture(scope="module")
 def corpus_folder(odd_docs, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))

@@ -38,6 +38,21 @@ def test_leaks_are_found_with_replaced_words_and_clean_texts_left_alone(spark, o
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whichever_two_words_differ(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in (1, 3, 7, 8, 9, 12)]
+    rows, expected = [], set()
+    for n, text in items:
+        for gone in itertools.combinations(range(n), 2) if n >= 8 else [()]:
+            changed = " ".join("new" if i in gone else w for i, w in enumerate(text.split()))
+            for around in ("before {} and a few words that come after it", "{}"):
+                expected.add((len(rows), n))
+                rows.append((len(rows), around.format(changed)))
+    rows.append((9999, "w7x0 w7x1 w7x2 new w7x4 w7x5 w7x6"))  # shorter items allow no other word
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_licences_match_despite_case_spelling_and_copyright_lines(spark, odd_docs, no_docs):
     known = license_digests.known_licenses(spark)
     mit = license_digests.KNOWN_LICENSES["MIT"][1]

@@ -118,18 +118,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
 
 
 def _verified(sides: DataFrame) -> DataFrame:
-    """Keep alignments with enough equal words in some window."""
+    """Keep alignments with enough equal words in some window.
+
+    The window is as long as the shorter text, up to 13 words, so an item that
+    hangs over a document's edge must still share a whole window with it.
+    """
     first = F.greatest(F.lit(0), -F.col("first_word"))
     last = F.least(F.size("codes"), F.size("doc_codes") - F.col("first_word")) - 1
     equal = F.transform(F.sequence(first, last), lambda i: F.when(
         F.get(F.col("codes"), i) == F.get(F.col("doc_codes"), i + F.col("first_word")), 1).otherwise(0))
-    aligned = sides.select("doc_id", "item_id", "first_word", equal.alias("equal"))
-    width = F.least(F.lit(WINDOW_WORDS), F.size("equal"))
+    width = F.least(F.lit(WINDOW_WORDS), F.size("codes"), F.size("doc_codes"))
+    aligned = (sides.where(last - first + 1 >= width)
+               .select("doc_id", "item_id", "first_word", width.alias("width"), equal.alias("equal")))
+    width = F.col("width")
+    replaced = F.when(width < REPLACEABLE_WORDS, 0).otherwise(WINDOW_WORDS - WINDOW_MATCHES)
     complete = F.transform(
         F.sequence(F.lit(1), F.size("equal") - width + 1),
         lambda i: F.aggregate(F.slice("equal", i, width), F.lit(0), lambda a, x: a + x))
     matching = F.aggregate("equal", F.lit(0), lambda a, x: a + x)
-    return (aligned.where((F.array_max(complete) >= width - (WINDOW_WORDS - WINDOW_MATCHES)))
+    return (aligned.where((F.array_max(complete) >= width - replaced))
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct(matching.alias("matching"), (-F.col("first_word")).alias("place")))
                  .alias("best"))

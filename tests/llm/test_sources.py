@@ -53,6 +53,15 @@ def test_short_items_are_found_whichever_two_words_differ(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_a_common_phrase_at_the_edge_of_a_document_is_no_leak(spark):
+    item = words(900, 30).split()
+    rows = [(1, words(1, 40) + " " + " ".join(item[:8])), (2, " ".join(item[-12:]) + " " + words(2, 40)),
+            (3, words(3, 40) + " " + " ".join(item[:13])), (4, " ".join(item[5:14]))]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                         spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == {3, 4}
+
+
 def test_licences_match_despite_case_spelling_and_copyright_lines(spark, odd_docs, no_docs):
     known = license_digests.known_licenses(spark)
     mit = license_digests.KNOWN_LICENSES["MIT"][1]

@@ -36,6 +36,8 @@ COMMON_ONE_IN = 1 << 20
 ROUNDS = 2
 _BATCH = 512
 _RATE = 0.1
+#: Products of so few rows run on one thread, so tasks that share a machine do not contend for cores.
+_PRODUCT_ROWS = 32
 
 
 class Network(NamedTuple):
@@ -78,6 +80,16 @@ def _tokens(chunk, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return tokens, places, hashes
 
 
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """rows @ matrix, a few rows at a time."""
+    whole = len(rows) - len(rows) % _PRODUCT_ROWS
+    result = np.empty((len(rows), matrix.shape[1]), dtype=rows.dtype)
+    np.matmul(rows[:whole].reshape(whole // _PRODUCT_ROWS, _PRODUCT_ROWS, rows.shape[1]), matrix,
+              out=result[:whole].reshape(whole // _PRODUCT_ROWS, _PRODUCT_ROWS, matrix.shape[1]))
+    np.matmul(rows[whole:], matrix, out=result[whole:])
+    return result
+
+
 def _hidden(network: Network, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     total = network.neighbours[0][tokens[places + PLACES[0]]]
     for table, step in zip(network.neighbours[1:], PLACES[1:]):
@@ -90,7 +102,7 @@ def _log_chances(network: Network, tokens: np.ndarray, places: np.ndarray) -> np
     result = np.empty(len(places), dtype=np.float32)
     for start in range(0, len(places), 4096):
         part = places[start:start + 4096]
-        scores = _hidden(network, tokens, part) @ network.output
+        scores = _product(_hidden(network, tokens, part), network.output)
         scores += network.bias
         own = scores[np.arange(len(part)), tokens[part]]
         scores -= scores.max(axis=1, keepdims=True)
@@ -103,18 +115,19 @@ def _log_chances(network: Network, tokens: np.ndarray, places: np.ndarray) -> np
 def _learn(network: Network, squares: Network, tokens: np.ndarray, places: np.ndarray) -> None:
     """One gradient step on a batch of words, scaled per weight by its past gradients."""
     hidden = _hidden(network, tokens, places)
-    scores = hidden @ network.output + network.bias
+    scores = _product(hidden, network.output) + network.bias
     scores -= scores.max(axis=1, keepdims=True)
     error = np.exp(scores)
     error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(places)), tokens[places]] -= 1
     error /= len(places)
-    back = (error @ network.output.T) * (1 - hidden * hidden)
+    back = _product(error, network.output.T) * (1 - hidden * hidden)
     columns = np.arange(HIDDEN)
     tables = [np.bincount((tokens[places + step][:, None] * HIDDEN + columns).ravel(), back.ravel(),
                           (TOKENS + 1) * HIDDEN) for step in PLACES]
     slopes = [np.array(tables, dtype=np.float32).reshape(network.neighbours.shape),
-              hidden.T @ error, error.sum(axis=0)]
+              sum(hidden[i:i + _PRODUCT_ROWS].T @ error[i:i + _PRODUCT_ROWS]
+                  for i in range(0, len(places), _PRODUCT_ROWS)), error.sum(axis=0)]
     for weights, past, slope in zip(network, squares, slopes):
         past += slope * slope
         weights -= _RATE * slope / (np.sqrt(past) + 1e-6)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from retentio.schemas import RAW_COLUMNS
-
 # Python workers import the library from here.
 os.environ["PYTHONPATH"] = os.pathsep.join(
     [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
@@ -44,10 +41,3 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def lines_frame(spark, rows, batch_id=1, loaded_at=dt.datetime(2020, 7, 1, 3, 0)):
-    """Raw order lines from 21-tuples of text; every line in one export batch."""
-    data = [tuple(r) + (batch_id, loaded_at) for r in rows]
-    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", batch_id bigint, loaded_at timestamp_ntz"
-    return spark.createDataFrame(data, schema)

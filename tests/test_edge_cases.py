@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from raw_lines import lines_frame
 from retentio.functions.parsing import parse_amount, parse_day_month_year, parse_int
 from retentio.operators import insights, staging
 from retentio.plans.warehouse import Warehouse

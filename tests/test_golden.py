@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import lines_frame
 from golden import golden_rows
+from raw_lines import lines_frame
 from retentio.operators import insights
 from retentio.plans.warehouse import Warehouse
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import (
+    collocations,
     decontamination,
     fingerprints,
     jaccard_join,
@@ -14,10 +15,12 @@ from retentio.llm import (
     page_text,
     piece_transducer,
     pseudo_likelihood,
+    secret_ledger,
     suffix_dedup,
+    token_alignment,
     word_dedup,
 )
-from retentio.sources.tables import read_table
+from retentio.sources.tables import read_table, save_table, warehouse_path
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -79,3 +82,21 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where two tokenizers cut every document alike. The aligned tokens are stored."""
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"),
+                                    token_alignment.load_tokenizers(tokenizer_dir))
+    return token_alignment.link_report(save_table(aligned, warehouse_path(spark, "tokenizer_alignment")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Credentials in every document. Texts that the stored ledger knows are not scanned again."""
+    return secret_ledger.secret_report(read_table(spark, data_dir, "documents"),
+                                       ledger_dir or warehouse_path(spark, "secret_ledger"))

@@ -80,10 +80,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def find_words(chunk: Chunk) -> Words:
-    """Locate the words of every text; a word never crosses texts."""
+def find_words(chunk: Chunk, apart: np.ndarray = _SPACE) -> Words:
+    """Locate the words of every text; a word never crosses texts, nor a byte that `apart` marks."""
     inside = np.zeros(len(chunk.data) + 2, dtype=bool)
-    np.logical_not(_SPACE[chunk.data], out=inside[1:-1])
+    np.logical_not(apart[chunk.data], out=inside[1:-1])
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     cuts = chunk.offsets[1:-1]

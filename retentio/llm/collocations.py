@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.llm.storage import settled
 from retentio.llm.text_arrays import Chunk, Words, find_words, mix, text_chunks, word_hashes
-from retentio.sources.tables import checkpointed
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -197,15 +197,15 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, group_suffixes: i
     language without a word holds the number of all its words, and phrases
     (codes, n), with one code for each word.
     """
-    words = checkpointed(_word_counts(docs, min_count))
+    words = settled(_word_counts(docs, min_count))
     frequent = _Filter(words.where(F.col("word").isNotNull()).select(F.col("c1").alias("code")), filter_bits)
-    pairs = checkpointed(_pair_counts(docs, frequent, min_count))
+    pairs = settled(_pair_counts(docs, frequent, min_count))
     frequent_pairs = _Filter(pairs.select(_pair_code(F.col("c1"), F.col("c2")).alias("code")), filter_bits)
-    longer = _longer_phrases(checkpointed(_suffixes(docs, frequent_pairs)), min_count, group_suffixes)
+    longer = _longer_phrases(settled(_suffixes(docs, frequent_pairs)), min_count, group_suffixes)
     phrases = (words.where(F.col("word").isNotNull()).select(F.array("c1").alias("codes"), "n")
                .unionByName(pairs.select(F.array("c1", "c2").alias("codes"), "n"))
                .unionByName(longer.select(_phrase(*_CODES).alias("codes"), "n")))
-    return words, checkpointed(phrases)
+    return words, settled(phrases)
 
 
 def collocations(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT,

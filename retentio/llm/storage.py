@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import gc
-import time
-
 from pyspark.sql import DataFrame
 
 from retentio.sources.tables import checkpointed
 
-HANDOVER_SECONDS = 1.5
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` and let go of the shuffle files that led to it.
+    """Checkpoint `df` and delete the shuffle files that led to it.
 
-    Spark deletes shuffle files once the driver's JVM has collected the plan
-    that wrote them. A large heap may not be collected for half an hour, in
-    which every finished step would keep its files on the executors' disks.
-    Python gives its hold on the plan back in the background, hence the wait.
+    Otherwise every finished step of a long job would keep its files on the
+    executors' disks until the driver's JVM happens to collect its plan.
     """
-    spark = df.sparkSession
-    stored = checkpointed(df)
-    del df
-    gc.collect()
-    time.sleep(HANDOVER_SECONDS)
-    spark.sparkContext._jvm.System.gc()
-    return stored
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_UP)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        # Spark reads the setting when it plans a DataFrame, so this one is planned anew.
+        return checkpointed(df.select("*"))
+    finally:
+        conf.set(_CLEAN_UP, before)

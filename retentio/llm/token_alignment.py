@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -177,6 +177,13 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, ALIGNED_SCHEMA)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that working arrays stay small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 class _Aligned:
     """Arrays of a batch of aligned documents; a link is the last token of both sides of a group."""
 
@@ -200,7 +207,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     large the corpus is.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             pairs, n = np.unique(_Aligned(batch).pairs, return_counts=True)
             yield pa.RecordBatch.from_pydict({"a_id": pairs >> 32, "b_id": pairs & 0xFFFFFFFF, "n": n})
 
@@ -208,10 +215,16 @@ def link_counts(aligned: DataFrame) -> DataFrame:
             .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")))
 
 
+@lru_cache(maxsize=2)
+def _written_ids(n_ids: int) -> list[bytes]:
+    """Every id with a comma behind it, then with a bar, then with a semicolon."""
+    return [f"{i}{sign}".encode() for sign in ",|;" for i in range(n_ids)]
+
+
 def _spelled_groups(batch: _Aligned) -> Iterator[str]:
     """Hash of every document's groups, written as `a1,a2|b1;a3|b2`; empty without tokens."""
-    n_ids = int(max(batch.a.max(initial=0), batch.b.max(initial=0))) + 1
-    words = [f"{i}{sign}".encode() for sign in ",|;" for i in range(n_ids)]
+    n_ids = 1 << int(max(batch.a.max(initial=0), batch.b.max(initial=0))).bit_length()
+    words = _written_ids(n_ids)
     codes = np.empty(len(batch.a) + len(batch.b), dtype=np.int64)
     a_last, b_last = np.zeros(len(batch.a), dtype=np.int64), np.zeros(len(batch.b), dtype=np.int64)
     a_last[batch.a_ends - 1], b_last[batch.b_ends - 1] = 1, 2
@@ -243,22 +256,20 @@ def link_report(aligned: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, amounts, best = shared.value
-        for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                part = whole.slice(first, 500)
-                docs = _Aligned(part)
-                count = amounts[np.searchsorted(known, docs.pairs)]
-                groups = np.diff(docs.groups)
-
-                def per_doc(values: np.ndarray) -> np.ndarray:
-                    return np.diff(np.concatenate(([0], np.cumsum(values)))[docs.groups])
-
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"),
-                    "n_a": np.diff(docs.a_offsets), "n_b": np.diff(docs.b_offsets),
-                    "n_groups": groups, "n_links": groups,
-                    "n_best": per_doc((count == best[docs.pairs & 0xFFFFFFFF]).astype(np.int64)),
-                    "count_sum": per_doc(count), "groups_sha256": list(_spelled_groups(docs))})
+        for part in _parts(batches):
+            docs = _Aligned(part)
+            count = amounts[np.searchsorted(known, docs.pairs)]
+            groups = np.diff(docs.groups)
+
+            def per_doc(values: np.ndarray) -> np.ndarray:
+                return np.diff(np.concatenate(([0], np.cumsum(values)))[docs.groups])
+
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"),
+                "n_a": np.diff(docs.a_offsets), "n_b": np.diff(docs.b_offsets),
+                "n_groups": groups, "n_links": groups,
+                "n_best": per_doc((count == best[docs.pairs & 0xFFFFFFFF]).astype(np.int64)),
+                "count_sum": per_doc(count), "groups_sha256": list(_spelled_groups(docs))})
 
     return aligned.mapInArrow(rows, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
                                     "n_best bigint, count_sum bigint, groups_sha256 string")

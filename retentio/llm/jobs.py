@@ -90,10 +90,11 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where two tokenizers cut every document alike. The aligned tokens are stored."""
-    aligned = token_alignment.align(read_table(spark, data_dir, "documents"),
-                                    token_alignment.load_tokenizers(tokenizer_dir))
-    return token_alignment.link_report(save_table(aligned, warehouse_path(spark, "tokenizer_alignment")))
+    """Where two tokenizers cut every document alike. The links between their tokens are stored."""
+    tokenizers = token_alignment.load_tokenizers(tokenizer_dir)
+    linked = token_alignment.linked_documents(read_table(spark, data_dir, "documents"), tokenizers)
+    return token_alignment.link_report(
+        save_table(linked, warehouse_path(spark, "tokenizer_alignment")), tokenizers)
 
 
 def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:

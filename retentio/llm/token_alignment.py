@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
@@ -32,7 +33,7 @@ PIECE_TOKENS = 1 << 16
 _SPACE = "▁"
 #: How byte-level BPE splits a text before merging: contractions, letters, digits, other signs, white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ALIGNED_SCHEMA = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+_ALIGNED = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
 class Tokenizers:
@@ -83,6 +84,24 @@ class Tokenizers:
         return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else
                 model.id_to_piece(i).replace(_SPACE, " ").encode() for i in range(model.get_piece_size())]
 
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """All pairs of tokens that can end together, as a << 32 | b in rising order.
+
+        The shorter token of such a pair ends the longer one. So there are not
+        many more pairs than both vocabularies have bytes, however large a
+        corpus is.
+        """
+        a_of, b_of = defaultdict(list), defaultdict(list)
+        for ids, texts in ((a_of, self.a_texts), (b_of, self.b_texts)):
+            for i, text in enumerate(texts):
+                ids[text].append(i)
+        found = {a << 32 | b for a, text in enumerate(self.a_texts) for k in range(len(text))
+                 for b in b_of.get(text[k:], ())}
+        found |= {a << 32 | b for b, text in enumerate(self.b_texts) for k in range(len(text))
+                  for a in a_of.get(text[k:], ())}
+        return np.array(sorted(found), dtype=np.int64)
+
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids under A and B; none if either does not spell the text with a space before it."""
         if not text:
@@ -146,6 +165,24 @@ def _ids(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.array(ids, dtype=np.int64) for ids in found]), _offsets([len(ids) for ids in found])
 
 
+def _aligned(both: Tokenizers, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligned documents, a bounded amount of text at a time."""
+    a_lengths, b_lengths = (np.array([len(t) for t in texts]) for texts in (both.a_texts, both.b_texts))
+    for batch in batches:
+        for chunk in text_chunks(batch.column(1)):
+            part = batch.slice(chunk.first, len(chunk.offsets) - 1)
+            encoded = [both.encode(text) for text in part.column(1).to_pylist()]
+            a, a_offsets = _ids([e[0] for e in encoded])
+            b, b_offsets = _ids([e[1] for e in encoded])
+            in_a, in_b = common_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
+            groups = np.searchsorted(in_a, a_offsets)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column(0).cast(pa.int64()),
+                "a_ids": _lists(a, a_offsets), "b_ids": _lists(b, b_offsets),
+                "a_sizes": _lists(np.diff(in_a, prepend=-1), groups),
+                "b_sizes": _lists(np.diff(in_b, prepend=-1), groups)})
+
+
 def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """Tokens of every whole text under both tokenizers, and the groups that their common ends cut.
 
@@ -156,63 +193,20 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     byte for byte. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _aligned(shared.value, batches), _ALIGNED)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = shared.value
-        a_lengths, b_lengths = (np.array([len(t) for t in texts]) for texts in (both.a_texts, both.b_texts))
-        for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                part = batch.slice(chunk.first, len(chunk.offsets) - 1)
-                encoded = [both.encode(text) for text in part.column(1).to_pylist()]
-                a, a_offsets = _ids([e[0] for e in encoded])
-                b, b_offsets = _ids([e[1] for e in encoded])
-                in_a, in_b = common_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
-                groups = np.searchsorted(in_a, a_offsets)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column(0).cast(pa.int64()),
-                    "a_ids": _lists(a, a_offsets), "b_ids": _lists(b, b_offsets),
-                    "a_sizes": _lists(np.diff(in_a, prepend=-1), groups),
-                    "b_sizes": _lists(np.diff(in_b, prepend=-1), groups)})
 
-    return docs.select("doc_id", "text").mapInArrow(rows, ALIGNED_SCHEMA)
-
-
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
-    """Few rows at a time, so that working arrays stay small."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
-class _Aligned:
-    """Arrays of a batch of aligned documents; a link is the last token of both sides of a group."""
+class _Groups:
+    """Arrays of a batch of aligned documents."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
             column = batch.column(name)
-            offsets = np.asarray(column.offsets, dtype=np.int64)
-            return np.asarray(column.flatten(), dtype=np.int64), offsets - offsets[0]
+            return np.asarray(column.flatten(), dtype=np.int64), np.asarray(column.offsets, dtype=np.int64)
 
         (self.a, self.a_offsets), (self.b, self.b_offsets) = flat("a_ids"), flat("b_ids")
-        a_sizes, self.groups = flat("a_sizes")
+        a_sizes, self.offsets = flat("a_sizes")
         self.a_ends, self.b_ends = np.cumsum(a_sizes), np.cumsum(flat("b_sizes")[0])
-        self.pairs = self.a[self.a_ends - 1] << 32 | self.b[self.b_ends - 1]
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of tokens is linked: a_id, b_id and n.
-
-    Of two tokens that end together the shorter one ends the longer one, so
-    there are at most as many pairs as both vocabularies have bytes, however
-    large the corpus is.
-    """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            pairs, n = np.unique(_Aligned(batch).pairs, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"a_id": pairs >> 32, "b_id": pairs & 0xFFFFFFFF, "n": n})
-
-    return (aligned.mapInArrow(rows, "a_id bigint, b_id bigint, n bigint")
-            .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")))
 
 
 @lru_cache(maxsize=2)
@@ -221,7 +215,7 @@ def _written_ids(n_ids: int) -> list[bytes]:
     return [f"{i}{sign}".encode() for sign in ",|;" for i in range(n_ids)]
 
 
-def _spelled_groups(batch: _Aligned) -> Iterator[str]:
+def _spelled_groups(batch: _Groups) -> Iterator[str]:
     """Hash of every document's groups, written as `a1,a2|b1;a3|b2`; empty without tokens."""
     n_ids = 1 << int(max(batch.a.max(initial=0), batch.b.max(initial=0))).bit_length()
     words = _written_ids(n_ids)
@@ -232,44 +226,69 @@ def _spelled_groups(batch: _Aligned) -> Iterator[str]:
     a_sizes, b_sizes = np.diff(batch.a_ends, prepend=0), np.diff(batch.b_ends, prepend=0)
     codes[np.arange(len(batch.a)) + np.repeat(batch.b_ends - b_sizes, a_sizes)] = batch.a + n_ids * a_last
     codes[np.arange(len(batch.b)) + np.repeat(batch.a_ends, b_sizes)] = batch.b + n_ids * b_last
-    offsets = batch.a_offsets + batch.b_offsets
-    for start, end in zip(offsets, offsets[1:]):
+    texts = batch.a_offsets + batch.b_offsets
+    for start, end in zip(texts, texts[1:]):
         text = b"".join(map(words.__getitem__, codes[start:end].tolist()))
         yield sha256(text[:-1]).hexdigest() if text else ""
 
 
-def link_report(aligned: DataFrame) -> DataFrame:
-    """Figures of every aligned document, from links counted over all of them.
+def linked_documents(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """Aligned documents in short: doc_id, n_a, n_b, links and groups_sha256.
+
+    A link joins the last tokens of both sides of a group, and is given as the
+    place of that pair in `tokenizers.pairs`. Otherwise as `align`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _aligned(shared.value, batches):
+            groups = _Groups(part)
+            pairs = groups.a[groups.a_ends - 1] << 32 | groups.b[groups.b_ends - 1]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"),
+                "n_a": np.diff(groups.a_offsets), "n_b": np.diff(groups.b_offsets),
+                "links": _lists(np.searchsorted(shared.value.pairs, pairs), groups.offsets),
+                "groups_sha256": list(_spelled_groups(groups))})
+
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, "doc_id bigint, n_a bigint, n_b bigint, links array<int>, groups_sha256 string")
+
+
+def link_report(linked: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """Figures of every linked document, from links counted over all of them.
 
     Returns doc_id, n_a, n_b (tokens), n_groups, n_links, n_best (links whose
     pair is the most frequent one of their B token, ties included), count_sum
     (how often the links' pairs occur in all documents) and groups_sha256.
-    `aligned` is read twice, so store it first. Zeros and an empty hash stand
+    `linked` is read twice, so store it first. Zeros and an empty hash stand
     for a document without tokens.
     """
-    counts = link_counts(aligned).toArrow()
-    a_id, b_id, n = (np.asarray(counts.column(c)) for c in ("a_id", "b_id", "n"))
-    order = np.lexsort((b_id, a_id))
-    best = np.zeros(b_id.max(initial=0) + 1, dtype=np.int64)
-    np.maximum.at(best, b_id, n)
-    shared = aligned.sparkSession.sparkContext.broadcast(((a_id << 32 | b_id)[order], n[order], best))
+    counted = (linked.select(F.explode("links").alias("pair")).groupBy("pair")
+               .agg(F.count(F.lit(1)).alias("n")).toArrow())
+    n = np.zeros(len(tokenizers.pairs), dtype=np.int64)
+    n[np.asarray(counted.column("pair"))] = np.asarray(counted.column("n"))
+    b_ids = tokenizers.pairs & 0xFFFFFFFF
+    most = np.zeros(len(tokenizers.b_texts), dtype=np.int64)
+    np.maximum.at(most, b_ids, n)
+    shared = linked.sparkSession.sparkContext.broadcast((n, n == most[b_ids]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, amounts, best = shared.value
-        for part in _parts(batches):
-            docs = _Aligned(part)
-            count = amounts[np.searchsorted(known, docs.pairs)]
-            groups = np.diff(docs.groups)
+        n, is_best = shared.value
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                links = batch.column("links").slice(first, 500)
+                offsets = np.asarray(links.offsets, dtype=np.int64)
+                pairs = np.asarray(links.flatten())
 
-            def per_doc(values: np.ndarray) -> np.ndarray:
-                return np.diff(np.concatenate(([0], np.cumsum(values)))[docs.groups])
+                def per_doc(values: np.ndarray) -> np.ndarray:
+                    return np.diff(np.concatenate(([0], np.cumsum(values)))[offsets - offsets[0]])
 
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"),
-                "n_a": np.diff(docs.a_offsets), "n_b": np.diff(docs.b_offsets),
-                "n_groups": groups, "n_links": groups,
-                "n_best": per_doc((count == best[docs.pairs & 0xFFFFFFFF]).astype(np.int64)),
-                "count_sum": per_doc(count), "groups_sha256": list(_spelled_groups(docs))})
+                row = batch.slice(first, 500)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": row.column("doc_id"), "n_a": row.column("n_a"), "n_b": row.column("n_b"),
+                    "n_groups": np.diff(offsets), "n_links": np.diff(offsets),
+                    "n_best": per_doc(is_best[pairs].astype(np.int64)), "count_sum": per_doc(n[pairs]),
+                    "groups_sha256": row.column("groups_sha256")})
 
-    return aligned.mapInArrow(rows, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
-                                    "n_best bigint, count_sum bigint, groups_sha256 string")
+    return linked.mapInArrow(rows, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
+                                   "n_best bigint, count_sum bigint, groups_sha256 string")

@@ -59,8 +59,9 @@ def test_report_equals_a_slow_one(spark, odd_docs, both, scratch):
     made = ["<|endoftext|> </s> <unk>", "  two  spaces ", "naïve café — 東京 🙂", "a▁b", "x" * 3000, "\r\n\t tab"]
     docs = odd_docs.unionByName(spark.createDataFrame(list(enumerate(made, 1000)), "doc_id bigint, text string"),
                                 allowMissingColumns=True)
-    aligned = save_table(token_alignment.align(docs, both), os.path.join(scratch, "aligned"))
-    report = {r.doc_id: r for r in token_alignment.link_report(aligned).collect()}
+    linked = save_table(token_alignment.linked_documents(docs, both), os.path.join(scratch, "linked"))
+    report = {r.doc_id: r for r in token_alignment.link_report(linked, both).collect()}
+    aligned = {r.doc_id: r for r in token_alignment.align(docs, both).collect()}
     folder = os.environ["TOKENIZER_DIR"]
     byte_bpe = tokenizers.Tokenizer.from_file(os.path.join(folder, token_alignment.BYTE_BPE_FILE))
     byte_bpe.encode_special_tokens = True
@@ -73,6 +74,8 @@ def test_report_equals_a_slow_one(spark, odd_docs, both, scratch):
     assert report.keys() == groups.keys()
     for doc_id, found in groups.items():
         links = [(a[-1], b[-1]) for a, b in found]
+        assert [aligned[doc_id].a_sizes, aligned[doc_id].b_sizes] == [[len(x) for x in side] for side in (
+            [a for a, _ in found], [b for _, b in found])]
         spelled = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in found)
         assert tuple(report[doc_id])[1:] == (
             sum(len(a) for a, _ in found), sum(len(b) for _, b in found), len(found), len(links),
@@ -82,8 +85,7 @@ def test_report_equals_a_slow_one(spark, odd_docs, both, scratch):
 
 
 def test_no_documents(no_docs, both):
-    aligned = token_alignment.align(no_docs, both)
-    assert token_alignment.link_report(aligned).count() == 0
+    assert token_alignment.link_report(token_alignment.linked_documents(no_docs, both), both).count() == 0
 
 
 def test_bytes_decide_as_the_public_library_does(both):

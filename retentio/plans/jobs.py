@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.operators import approx, cohorts, entities, facts, insights, staging, totals
+from retentio.operators import approx, cohorts, entities, facts, insights, lifecycle, staging, totals
 from retentio.operators import customers as cust
 from retentio.plans.warehouse import Warehouse, layer_row_counts
 from retentio.schemas import RAW_COLUMNS
@@ -347,6 +347,31 @@ def churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "snapshot_dates"))
 
 
+# Customers over time
+
+def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each customer's name and segment, stored."""
+    return _store(spark, "customer_attribute_history", "customer_attribute_history",
+                  lifecycle.attribute_history(order_lines(spark, data_dir)))
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of first-time customers who have not ordered again, by days since the first order."""
+    return lifecycle.repeat_purchase_curve(warehouse(spark, data_dir).facts)
+
+
+def lifecycle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between new, active and churned from one snapshot date to the next."""
+    return lifecycle.lifecycle_transitions(warehouse(spark, data_dir).facts,
+                                           read_table(spark, data_dir, "snapshot_dates"))
+
+
+def first_order_category_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat purchases and lifetime value by the categories of the first order."""
+    w = warehouse(spark, data_dir)
+    return lifecycle.first_order_category_value(w.staged, w.facts)
+
+
 # Approximate statistics
 
 def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -290,7 +290,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = settled(_proposing_columns(docs, np.sort(frequent))
                           .withColumns({"low": F.min("set_key").over(column),
                                         "high": F.max("set_key").over(column)})
-                          .where(F.col("low") != F.col("high")).drop("low", "high"))
+                          .where(F.col("low") != F.col("high"))
+                          # Copies in different tasks propose the same set more than once.
+                          .select("shingle", "set_key", "size").distinct())
     pairs = _hub_pairs(shared)
     partners = pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("a"), F.struct("found", "b").alias("best")),

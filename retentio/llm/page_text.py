@@ -36,7 +36,7 @@ ARTICLE_ONE_IN = 3
 DROPPED_TAGS = frozenset("""
     head nav footer aside form button select option textarea script style noscript template
     iframe object svg canvas audio video dialog menu title""".split())
-#: Words in an element's class, id or role that mark it as something else than the article.
+#: Whole class names, ids and roles that mark an element as something else than the article.
 DROPPED_NAMES = frozenset("""
     ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar
@@ -58,36 +58,55 @@ _MARKUP = re.compile(r"""
   | <[!?/a-z][^>]*\Z
 """, re.IGNORECASE | re.DOTALL | re.VERBOSE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
 
-def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in DROPPED_TAGS or tag == "header" and not in_article:
-        return True
+def _is_named(tag: str, attributes: str) -> bool:
+    """Whether the element says of itself that it is something else than the article."""
     if "=" not in attributes or tag in ("html", "body"):
         return False
-    names = {part for found in _NAMES.findall(attributes) for part in
-             _NAME_PARTS.split("".join(found).lower())}
+    names = {name for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()}
     return not names.isdisjoint(DROPPED_NAMES)
 
 
 class _Element:
-    __slots__ = ("tag", "start", "dropped", "article", "first_block")
+    __slots__ = ("tag", "start", "dropped", "article", "first_block", "named", "articles_before")
 
-    def __init__(self, tag: str, start: int, dropped: bool, article: int, first_block: int) -> None:
+    def __init__(self, tag: str, start: int, dropped: bool, article: int, first_block: int,
+                 named: bool = False, articles_before: int = 0) -> None:
         self.tag, self.start, self.dropped = tag, start, dropped
         self.article, self.first_block = article, first_block
+        self.named, self.articles_before = named, articles_before
+
+
+def _without_named(blocks: list[tuple[str, int]], subtrees: list[tuple[int, int, int]],
+                   named: list[tuple[int, int, bool]]) -> tuple[list, list]:
+    """Delete named elements (first block, last block + 1, whether all articles are in it).
+
+    One with all articles, or with most of the page's text, is the frame of the
+    page, whatever its name says.
+    """
+    total = sum(len(text) for text, _ in blocks)
+    gone = {i for first, last, frame in named if not frame
+            and 2 * sum(len(text) for text, _ in blocks[first:last]) <= total for i in range(first, last)}
+    if not gone:
+        return blocks, subtrees
+    place = [0]
+    for i in range(len(blocks)):
+        place.append(place[-1] + (i not in gone))
+    return ([block for i, block in enumerate(blocks) if i not in gone],
+            [(code, place[first], place[last]) for code, first, last in subtrees])
 
 
 def read_page(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, int, int]]]:
     """Blocks of text (text, article) and subtrees (hash, first block, last block + 1).
 
     Articles count from 1, and blocks outside them have 0. Subtrees are the
-    block elements below the body. Dropped elements have no blocks.
+    block elements below the body. Deleted elements have no blocks.
     """
     blocks: list[tuple[str, int]] = []
     subtrees: list[tuple[int, int, int]] = []
     stack = [_Element("", 0, False, 0, 0)]
+    named: list[tuple[int, int, int, int]] = []
     articles = 0
     words: list[str] = []
 
@@ -102,6 +121,8 @@ def read_page(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, int, in
         if element.tag in BLOCK_TAGS and element.tag != "body":
             markup = page[element.start:end]
             subtrees.append((xxhash.xxh64_intdigest(markup) - 2**63, element.first_block, len(blocks)))
+        if element.named:
+            named.append((element.first_block, len(blocks), element.articles_before, articles))
 
     at = 0
     for found in _MARKUP.finditer(page):
@@ -128,17 +149,20 @@ def read_page(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, int, in
             close(found.start())
         if tag not in VOID_TAGS and not found["attributes"].endswith("/"):
             parent = stack[-1]
-            dropped = parent.dropped or _is_dropped(tag, found["attributes"], parent.article > 0)
-            article = parent.article
-            if not article and tag in _ARTICLE_TAGS and not dropped:
+            is_named = _is_named(tag, found["attributes"])
+            dropped = (parent.dropped or tag in DROPPED_TAGS or tag == "header" and not parent.article
+                       or is_named and tag not in BLOCK_TAGS)
+            article, before = parent.article, articles
+            if not article and tag in _ARTICLE_TAGS and not dropped and not is_named:
                 article = articles = articles + 1
-            stack.append(_Element(tag, found.start(), dropped, article, len(blocks)))
+            stack.append(_Element(tag, found.start(), dropped, article, len(blocks), is_named, before))
     if not stack[-1].dropped:
         words.append(page[at:])
     end_block()
     while len(stack) > 1:
         close(len(page))
-    return blocks, subtrees
+    return _without_named(blocks, subtrees, [
+        (first, last, before == 0 < after == articles) for first, last, before, after in named])
 
 
 def main_text(page: str, template: set[int]) -> str:

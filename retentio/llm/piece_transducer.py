@@ -27,7 +27,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _BPE = 2
 _UNKNOWN, _BYTE = 2, 6
-_REMEMBERED = 400_000
+#: Shortest paths, and pairs of pieces, that a worker remembers while it runs a task.
+_REMEMBERED = 150_000
 
 
 class PieceModel(NamedTuple):
@@ -227,6 +228,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
                         np.concatenate(encoded)),
                     "n_ids": sizes,
                     "round_trip": [transducer.decode(e) == t for e, t in zip(encoded, texts)]})
+        # Workers outlive their tasks, and other stages need the memory.
+        transducer.paths.clear()
+        transducer.pairs.clear()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id bigint, ids array<int>, n_ids bigint, round_trip boolean")

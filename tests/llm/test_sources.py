@@ -172,3 +172,25 @@ def test_every_stage_but_the_last_returns_the_columns_it_got(spark, corpus_folde
     for docs in (no_docs, odd_docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, corpus_folder).dtypes == docs.dtypes
+
+
+def test_frames_and_parts_of_articles_keep_their_text():
+    story = "".join(f"<p>{words(i, 30)}</p>" for i in range(4))
+    text = "\n".join(words(i, 30) for i in range(4))
+    for frame in ('<div class="site no-sidebar"><article>{}</article></div>', '<main class="search-open">{}</main>',
+                  '<div class="layout has-sidebar"><article>{}</article></div>', '<div class="banner"><main>{}</main></div>',
+                  '<div id="promo">{}</div>'):
+        assert page_text.main_text(f"<body>{frame.format(story)}<div class=ad>Buy now</div></body>", set()) == text
+    parts = '<article><section id="related-work"><p>Earlier work.</p></section><div class="share-price">12</div></article>'
+    assert page_text.main_text(parts, set()) == "Earlier work.\n12"
+    comments = f'<article>{story}</article><div class="comments"><article><p>First!</p></article></div>'
+    assert page_text.main_text(comments, set()) == text
+
+
+def test_odd_page_tables(spark):
+    schema = "page_id bigint, url string, html string, text int, host string, template string"
+    assert page_text.extract_pages(spark.createDataFrame([], schema)).count() == 0
+    long = "<p>" + words(1, 60000) + "</p>"
+    rows = [(1, "http://a.example/1", long, 1, "x", "y"), (2, None, None, None, None, None)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, schema)).orderBy("page_id").collect()
+    assert [tuple(r) for r in found] == [(1, "http://a.example/1", words(1, 60000), len(words(1, 60000))), (2, None, "", 0)]

@@ -6,7 +6,9 @@ one task, and one wholesale account may hold a large share of all orders. So
 the sequence is built in two levels:
 
 1. A window over (customer, order day) numbers the orders within each day.
-   No task holds more than one customer's orders of one day.
+   Undated orders count as one more day. If any such group is too large for
+   one task, ranks over range partitions number the orders instead, so that
+   no task holds a whole group.
 2. A per-(customer, day) count table, one row per active day, gets a running
    total and the previous active day through a window over customer. A
    customer has at most one row per calendar day here, so the largest group
@@ -21,8 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.operators.ranking import global_rank
 from retentio.schemas import FACT_COLUMNS, TOTALS_COLUMNS
 
+#: Most orders of one customer and day that a single task numbers.
+GROUP_ROWS = 2_000_000
+
 _NO_DAY = 2**31 - 1  # day key of undated orders: after every real date
 
 
@@ -35,11 +41,24 @@ def _with_keys(totals: DataFrame) -> DataFrame:
     )
 
 
-def sequence_orders(totals: DataFrame) -> DataFrame:
+def _numbered_in_day(keyed: DataFrame, group_rows: int) -> DataFrame:
+    """Add `_rn`, the place of each order among its customer's orders of the day."""
+    day = ["_ck", "_cn", "_dk"]
+    largest = 0
+    if keyed.count() > group_rows:
+        largest = keyed.groupBy(*day).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest <= group_rows:
+        return keyed.withColumn("_rn", F.row_number().over(
+            Window.partitionBy(*day).orderBy(F.col("order_id").asc_nulls_last())))
+    ranked = global_rank(keyed, [*map(F.col, day), F.col("order_id").asc_nulls_last()], "_rank")
+    first = ranked.groupBy(*day).agg(F.min("_rank").alias("_first"))
+    # Adaptive execution splits a large day on the ranked side of this join.
+    return ranked.join(first, day).withColumn("_rn", F.col("_rank") - F.col("_first") + 1).drop("_rank", "_first")
+
+
+def sequence_orders(totals: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Add order_number, days_since_last_order and is_first_order to order totals."""
-    keyed = _with_keys(totals)
-    in_day = Window.partitionBy("_ck", "_cn", "_dk").orderBy(F.col("order_id").asc_nulls_last())
-    local = keyed.withColumn("_rn", F.row_number().over(in_day))
+    local = _numbered_in_day(_with_keys(totals), group_rows)
 
     days = local.groupBy("_ck", "_cn", "_dk").agg(
         F.count(F.lit(1)).alias("_n"), F.max("order_date").alias("_day"))

@@ -19,11 +19,12 @@ a join is already aggregated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.operators.entities import extract_orders
-from retentio.schemas import DISCOUNT_AMOUNT_TYPE, REVENUE_TYPE, TOTALS_COLUMNS
+from retentio.schemas import DISCOUNT_AMOUNT_TYPE, ORDER_COLUMNS, REVENUE_TYPE, TOTALS_COLUMNS
 
 
 def _keyed_lines(staged: DataFrame) -> DataFrame:
@@ -40,32 +41,40 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def order_totals(staged: DataFrame) -> DataFrame:
+def order_line_groups(staged: DataFrame) -> DataFrame:
+    """Lines of orders added up by customer, product and order header: all that the totals need.
+
+    Aggregation is partial on every task before the shuffle, so an order
+    holding a large share of all lines (or many identical copies of one line)
+    is combined where it is read. Lines without an order id pair with nothing
+    and are left out.
+    """
+    return (staged.filter(F.col("order_id").isNotNull())
+            .groupBy("customer_id", "product_id", *ORDER_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s_sales"),
+                 F.sum("quantity").alias("s_quantity"),
+                 F.sum(F.col("sales") * F.col("discount")).alias("s_discount"),
+                 F.sum("profit").alias("s_profit")))
+
+
+def order_totals(staged: DataFrame, reuse: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Order totals with the header and item fan-out of the classic join.
 
-    Each grouping is partially aggregated on every task before its shuffle,
-    so an order holding a large share of all lines (or many identical
-    copies of one line) is combined where it is read instead of being sent
-    whole to one task. Lines without an order id pair with nothing and are
-    dropped first.
+    Line counts, item sums and header counts all come from one table of line
+    groups. `reuse` may store it, so that the lines are read and parsed once.
     """
-    staged = staged.filter(F.col("order_id").isNotNull())
-    lines = _keyed_lines(staged)
+    groups = reuse(order_line_groups(staged))
+    lines = groups.filter(F.col("product_id").isNotNull())
     item_sums = lines.groupBy("order_id", "product_id").agg(
-        F.sum("sales").alias("s_sales"),
-        F.sum("quantity").alias("s_quantity"),
-        F.sum(F.col("sales") * F.col("discount")).alias("s_discount"),
-        F.sum("profit").alias("s_profit"),
-    )
-    line_counts = lines.groupBy("customer_id", "order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"))
+        *[F.sum(c).alias(c) for c in ("s_sales", "s_quantity", "s_discount", "s_profit")])
+    line_counts = lines.groupBy("customer_id", "order_id", "product_id").agg(F.sum("n").alias("n"))
     per_customer = (line_counts.join(item_sums, ["order_id", "product_id"])
                     .groupBy("customer_id", "order_id")
                     .agg(F.sum(F.col("n") * F.col("s_sales")).alias("x_sales"),
                          F.sum(F.col("n") * F.col("s_quantity")).alias("x_quantity"),
                          F.sum(F.col("n") * F.col("s_discount")).alias("x_discount"),
                          F.sum(F.col("n") * F.col("s_profit")).alias("x_profit")))
-    headers = (extract_orders(staged).filter(F.col("order_id").isNotNull())
+    headers = (groups.select(*ORDER_COLUMNS).distinct()
                .groupBy("order_id", "order_date")
                .agg(F.count(F.lit(1)).alias("m")))
     joined = per_customer.join(headers, "order_id").select(

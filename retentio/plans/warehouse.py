@@ -88,7 +88,7 @@ class Warehouse:
         def build():
             if self.count_lines_once:
                 return totals.order_totals_by_line(self.staged)
-            return totals.order_totals(self.staged)
+            return totals.order_totals(self.staged, self._reuse)
         stored = self._stored.get("order_totals")
         return stored if stored is not None else self._reuse(build())
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from retentio.operators import insights, staging
+from retentio.operators import insights, staging, totals
 from retentio.plans import jobs
+from retentio.sources.tables import checkpointed
 
 
 def _plan(df) -> str:
@@ -36,3 +37,11 @@ def test_fact_windows_never_span_a_whole_customer(spark, sample_dir):
         # Every window is keyed by the day key: row numbers within a customer's
         # day, or running counts over one row per customer day.
         assert "_dk" in spec
+
+
+def test_order_totals_read_the_lines_once(spark, sample_dir):
+    staged = jobs.warehouse(spark, sample_dir).staged
+    stored = []
+    plan = _plan(totals.order_totals(staged, lambda groups: stored.append(groups) or checkpointed(groups)))
+    assert "FileScan" not in plan and len(stored) == 1
+    assert _plan(stored[0]).split("Initial Plan")[0].count("FileScan") == 1

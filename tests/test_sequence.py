@@ -30,8 +30,11 @@ def test_matches_single_window(spark):
     expected = totals.select(
         *TOTALS_COLUMNS, F.row_number().over(w).cast("bigint").alias("order_number"),
         F.datediff("order_date", F.lag("order_date").over(w)).alias("days_since_last_order"))
-    got = sequence_orders(totals).select(*TOTALS_COLUMNS, "order_number", "days_since_last_order")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    expected = sorted(map(tuple, expected.collect()), key=str)
+    # A wholesale account and its undated orders, in one task and over range partitions.
+    for group_rows in (1000, 3):
+        got = sequence_orders(totals, group_rows).select(*TOTALS_COLUMNS, "order_number", "days_since_last_order")
+        assert sorted(map(tuple, got.collect()), key=str) == expected
 
 
 def test_numbers_run_one_to_n_and_gaps_telescope(spark):

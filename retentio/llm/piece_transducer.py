@@ -231,6 +231,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
         # Workers outlive their tasks, and other stages need the memory.
         transducer.paths.clear()
         transducer.pairs.clear()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(
         encode, "doc_id bigint, ids array<int>, n_ids bigint, round_trip boolean")

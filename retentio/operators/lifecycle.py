@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.numeric import rounded_mean, rounded_percent
 from retentio.operators.customers import CHURN_DAYS, anchor_value, customer_stats
+from retentio.schemas import LTV_TYPE
 
 
 def attribute_history(lines: DataFrame) -> DataFrame:
@@ -105,6 +106,12 @@ def _status_changes(facts: DataFrame, snapshots: DataFrame, churn_days: int) ->
             .groupBy("number", "from_status", "to_status").agg(F.count(F.lit(1)).alias("customers")))
 
 
+def _numbered(snapshots: DataFrame) -> DataFrame:
+    """Distinct as-of dates, numbered from 1 in order."""
+    return snapshots.select("as_of_date").distinct().withColumn(
+        "number", F.row_number().over(Window.orderBy("as_of_date")).cast("bigint"))
+
+
 def lifecycle_transitions(facts: DataFrame, snapshots: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Customers by their status on the snapshot before and on this one.
 
@@ -112,8 +119,7 @@ def lifecycle_transitions(facts: DataFrame, snapshots: DataFrame, churn_days: in
     one, otherwise Churned. Only changes are counted customer by customer; how
     many stay as they are follows from running totals over the snapshots.
     """
-    numbered = snapshots.select("as_of_date").distinct().withColumn(
-        "number", F.row_number().over(Window.orderBy("as_of_date")).cast("bigint"))
+    numbered = _numbered(snapshots)
     changes = _status_changes(facts, numbered, churn_days)
 
     def moved(source: str, target: str) -> Column:
@@ -137,6 +143,50 @@ def lifecycle_transitions(facts: DataFrame, snapshots: DataFrame, churn_days: in
     return (per_date.select("as_of_date", F.inline(F.array(*rows))).where(F.col("customers") > 0))
 
 
+def feature_snapshots(facts: DataFrame, snapshots: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """What was known of every customer on each as-of date, and whether they ordered in the `days` after it.
+
+    Features use only orders up to the date. The outcome is NULL where the
+    days after it reach past the latest order date of all facts. A customer
+    appears from the first snapshot on or after the first order; undated
+    orders never count.
+
+    Orders are first added up by customer and day, which the calendar bounds.
+    A day's running totals then hold for the snapshots up to the customer's
+    next day, and its own orders are recent on those within `days`.
+    """
+    numbered = _numbered(snapshots)
+    dated = facts.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_day = (dated.groupBy("customer_id", "order_date")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("order_revenue").alias("day_revenue"))
+               .join(F.broadcast(_days_on_snapshots(dated, numbered, days)), "order_date"))
+    in_order = Window.partitionBy("customer_id").orderBy("order_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.lead("enters").over(in_order), numbered.agg(F.count(F.lit(1))).scalar() + 1) - 1
+    totals = per_day.select(
+        "customer_id", "order_date", "n", "enters", "leaves", until.alias("until"),
+        F.sum("n").over(so_far).alias("orders"), F.sum("day_revenue").over(so_far).cast(LTV_TYPE).alias("revenue"),
+        F.min("order_date").over(so_far).alias("first_date"), F.lead("order_date").over(in_order).alias("next_date"))
+    last = F.greatest("until", "leaves")
+    held = (totals.where(F.col("enters") <= last)
+            .withColumn("number", F.explode(F.sequence("enters", last))))
+
+    def latest(name: str) -> Column:
+        return F.max(F.when(F.col("number") <= F.col("until"), F.col(name))).alias(name)
+
+    known = held.groupBy("customer_id", "number").agg(
+        *[latest(c) for c in ("orders", "revenue", "first_date", "order_date", "next_date")],
+        F.sum(F.when(F.col("number") <= F.col("leaves"), F.col("n")).otherwise(0)).alias("recent"))
+    horizon = F.date_add("as_of_date", days)
+    return known.join(F.broadcast(numbered), "number").select(
+        "as_of_date", "customer_id", "orders", "revenue",
+        F.datediff("as_of_date", "first_date").alias("days_since_first"),
+        F.datediff("as_of_date", "order_date").alias("days_since_last"),
+        F.col("recent").alias(f"orders_{days}_days"),
+        F.when(horizon <= anchor_value(facts), F.coalesce(F.col("next_date") <= horizon, F.lit(False)))
+        .alias(f"ordered_next_{days}_days"))
+
+
 def first_order_category_value(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """What customers were worth later, by the product categories in their first order.
 

@@ -15,7 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.operators import approx, cohorts, entities, facts, insights, lifecycle, staging, totals
+from retentio.operators import (
+    approx, baskets, cohorts, entities, facts, identity, insights, lifecycle, staging, totals,
+)
 from retentio.operators import customers as cust
 from retentio.plans.warehouse import Warehouse, layer_row_counts
 from retentio.schemas import RAW_COLUMNS
@@ -372,6 +374,23 @@ def first_order_category_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.first_order_category_value(w.staged, w.facts)
 
 
+def customer_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of every customer on each snapshot date, and whether they ordered again; stored."""
+    return _store(spark, "customer_feature_snapshots", "customer_feature_snapshots",
+                  lifecycle.feature_snapshots(warehouse(spark, data_dir).facts,
+                                              read_table(spark, data_dir, "snapshot_dates")))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that likely belong to one person."""
+    return identity.identity_groups(order_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return baskets.bought_together(order_lines(spark, data_dir))
+
+
 # Approximate statistics
 
 def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

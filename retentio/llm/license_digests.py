@@ -14,6 +14,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.llm.decontamination import small_enough
+
 #: Spellings that licence comparison treats as the same word.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -29,48 +31,52 @@ EQUIVALENT_SPELLINGS = {
     "copyright holder": "copyright owner",
     "favour": "favor",
     "favourite": "favorite",
-    "https://": "http://",
+    "https": "http",
     "gnu library general": "gnu lesser general",
-    "fulfil ": "fulfill ",
-    "fulfilment": "fulfillment",
+    "fulfill": "fulfil",
     "initialise": "initialize",
     "labelling": "labeling",
     "judgement": "judgment",
     "licence": "license",
-    "noncommercial": "non-commercial",
     "organisation": "organization",
-    "per cent": "percent",
     "practise": "practice",
     "programme": "program",
     "realise": "realize",
     "recognise": "recognize",
     "signalling": "signaling",
-    "sub-license": "sublicense",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
 }
 
-#: Canonical lines that copies of one licence have or leave out: titles, copyright lines and addresses.
-OPTIONAL_LINE = (r"^(©|copyright(c|©|\d|yyyy)|allrightsreserved$"
-                 r"|(the)?(mit|expat|x11|isc|bsd\w*|\w{0,20}bsd)license(mit|expat|x11|isc|bsd\w*)?$"
-                 r"|(gnu\w{0,20}publiclicense|gnufreedocumentationlicense|apachelicense)(version\d+[a-z]+\d{4})?$"
-                 r"|mozillapubliclicense(version\d+)?$|version\d+[a-z]+\d{4}$"
-                 r"|(51franklinst|59templeplace|675massave)\w*$|httpfsforg$)")
+#: A line that states who owns the copyright. Those of the GNU licences may run on into the terms.
+OWNER_LINE = (r"(?m)^[^\p{L}\p{N}\n©]*(©|copyright[^\p{L}\p{N}\n©]*(\(c\)|©|\d|yyyy))"
+              r"(?!.*\s*free\s+software\s+foundation).*$")
+
+#: Canonical words that copies of one licence have or leave out, wherever their lines break.
+OPTIONAL_WORDS = (r"(copyrightc?)?\d*freesoftwarefoundationinc|httpfsforg|allrightsreserved"
+                  r"|(51franklinst(reet)?|59templeplace|675massave)(fifthfloor|suite330)?(boston|cambridge)ma\d+(usa)?")
+
+_BSD_KIND = r"(\d?clause|new|old|revised|simplified|modified|original|style)*"
+
+#: Canonical titles, which count only at the start of a text.
+TITLES = (rf"^((the)?(mit|expat|x11|isc|{_BSD_KIND}bsd{_BSD_KIND})license(mit|expat|x11|isc|bsd{_BSD_KIND})?"
+          r"|(gnu\w{0,20}publiclicense|gnufreedocumentationlicense|apachelicense)(version\d+[a-z]+\d{4})?"
+          r"|mozillapubliclicense(version\d+)?|httpwwwapacheorglicenses)+")
 
 #: Words that only licences of the BSD kind have, and their parts that name the owner or number a clause.
 BSD_WORDS = "redistributionanduseinsourceandbinaryforms"
 BSD_VARIABLE_PARTS = {
     r"\d?(redistributionsofsource|redistributionsinbinary|alladvertisingmaterials|neitherthename)": "$1",
-    r"softwaredevelopedby.{1,200}?neitherthename": "softwaredevelopedbyneitherthename",
-    r"neitherthenames?of.{1,200}?contributorsmaybeused": "neitherthenameofcontributorsmaybeused",
-    r"softwareisprovidedby.{1,200}?asisandany": "softwareisprovidedbyasisandany",
-    r"innoeventshall.{1,200}?beliable": "innoeventshallbeliable",
+    r"softwaredevelopedby.+?neitherthename": "softwaredevelopedbyneitherthename",
+    r"neitherthenames?of.+?contributorsmaybeused": "neitherthenameofcontributorsmaybeused",
+    r"softwareisprovidedby.+?asisandany": "softwareisprovidedbyasisandany",
+    r"innoeventshall.+?beliable": "innoeventshallbeliable",
 }
 
 #: Words after the terms of long licences; advice on how to apply them may follow, and its wording varies.
 END_OF_TERMS = "endoftermsandconditions"
-ADVICE = END_OF_TERMS + r"((appendix)?howtoapply.{0,3000})?$"
+ADVICE = END_OF_TERMS + r"((appendix)?howtoapply.*)?$"
 
 #: Notices that name a licence in one line, and short licences in full; longer ones are in licenses/.
 KNOWN_LICENSES = {
@@ -121,19 +127,25 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
-def canonical_lines(text: Column) -> Column:
-    """Canonical form of each line: letters and digits only, optional lines empty."""
-    folded = F.lower(F.coalesce(text, F.lit("")))
+def _same_spelling(plain: Column) -> Column:
+    """One spelling for words that differ between copies; `plain` has no blanks or punctuation."""
     for spelling, same in EQUIVALENT_SPELLINGS.items():
-        folded = F.replace(folded, F.lit(spelling), F.lit(same))
-    lines = F.regexp_replace(folded, r"[^\p{L}\p{N}\n©]+", "")
-    return F.transform(F.split(lines, "\n"), lambda line: F.when(
-        line.rlike(OPTIONAL_LINE), "").otherwise(line))
+        plain = F.replace(plain, F.lit(spelling.replace(" ", "")), F.lit(same.replace(" ", "")))
+    return plain
+
+
+def canonical_lines(text: Column) -> Column:
+    """Canonical form of each line: its letters and digits; empty for a mere title."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\n]+", "")
+    return F.transform(F.split(_same_spelling(plain), "\n"),
+                       lambda line: F.when(line.rlike(TITLES + "$"), "").otherwise(line))
 
 
-def canonical_text(lines: Column) -> Column:
-    """Canonical form of a whole text from its canonical lines."""
-    whole = F.array_join(lines, "")
+def canonical_text(text: Column) -> Column:
+    """Canonical form of a whole text, the same wherever its lines break."""
+    terms = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), OWNER_LINE, "")
+    whole = _same_spelling(F.regexp_replace(terms, r"[^\p{L}\p{N}]+", ""))
+    whole = F.regexp_replace(F.regexp_replace(whole, OPTIONAL_WORDS, ""), TITLES, "")
     general = whole
     for part, same in BSD_VARIABLE_PARTS.items():
         general = F.regexp_replace(general, part, same)
@@ -151,11 +163,14 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     whole text matches). A null text, or one without letters and digits, has
     no licence. Repeated licence texts count once. Other columns are not read.
     """
-    known = (licenses.select("license_id", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256)
+    known = (licenses.select("license_id", F.sha2(canonical_text(F.col("text")), 256)
                              .alias("digest"))
              .where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    whole = F.array(F.struct(canonical_text(F.col("lines")).alias("unit"), F.lit(True).alias("whole")))
+    if small_enough(known):
+        known = F.broadcast(known)
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"),
+                        canonical_text(F.col("text")).alias("text"))
+    whole = F.array(F.struct(F.col("text").alias("unit"), F.lit(True).alias("whole")))
     each = F.transform("lines", lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole")))
     units = (lines.select("doc_id", F.inline(F.concat(whole, each)))
              .where(F.col("unit") != "")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import textwrap
 
 import pytest
 
@@ -74,6 +75,19 @@ def test_licences_match_despite_case_spelling_and_copyright_lines(spark, odd_doc
     assert license_digests.find_licenses(no_docs, known).count() == 0
 
 
+def test_whole_licences_match_at_every_line_width(spark):
+    known = license_digests.known_licenses(spark)
+    texts = {name: max((r.text for r in known.collect() if r.license_id == name), key=len)
+             for name in ("MIT", "Apache-2.0", "GPL-3.0", "GPL-2.0")}
+    texts["MIT"] = "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + texts["MIT"]
+    texts["Apache-2.0"] += "\n\nMore advice on how to apply it. " * 200
+    wrapped = [(width * 10 + i, "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n")))
+               for width in range(50, 101) for i, text in enumerate(texts.values())]
+    docs = spark.createDataFrame(wrapped, "doc_id bigint, text string")
+    found = {(r.doc_id, r.license_id) for r in license_digests.find_licenses(docs, known).where("whole_text").collect()}
+    assert found == {(width * 10 + i, name) for width in range(50, 101) for i, name in enumerate(texts)}
+
+
 def test_whole_licences_match_with_titles_owners_and_without_advice(spark):
     known = license_digests.known_licenses(spark)
     whole = {r.license_id: r.text for r in known.collect() if len(r.text) > 1000}

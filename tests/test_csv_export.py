@@ -142,6 +142,22 @@ def test_loading_delimited_files_from_a_path(spark, scratch):
     assert [tuple(r) for r in loaded.collect()] == [tuple(map(str, range(21)))]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_blank_records_fail_a_path_load(spark, scratch, end):
+    # Blank lines within a quoted field belong to it; made up for the test.
+    record = ",".join(['"a' + end * 3 + 'b"', *map(str, range(20))])
+    folder = os.path.join(scratch, "in")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write(end.join([HEADER, record, record, ""]))
+    assert jobs.raw_path_load(spark, folder, warehouse_dir=scratch).count() == 2
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write(end.join([HEADER, record, "", record, ""]))
+    with pytest.raises(ValueError, match="blank"):
+        jobs.raw_path_load(spark, folder, warehouse_dir=scratch)
+    assert stored_table(spark, os.path.join(scratch, "raw_path_load", "raw_lines")).count() == 2
+
+
 def test_landed_file_jobs(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     records = csv_export.parse_records(spark.read.parquet(os.path.join(folder, "csv_files.parquet")))

@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: A shingle in more than one of this many documents counts as frequent.
 FREQUENT_ONE_IN = 1000
+#: Sets join the block of a hub that has one in this many of their first shingles.
+BLOCK_ONE_IN = 10
 _WINDOW_SHINGLES = 2_000_000
 _TILE_ROWS = 1000
 _TILE_COLUMNS = 2048
@@ -145,10 +147,15 @@ def _can_be_similar(size_a: Column, size_b: Column, found: Column) -> Column:
     return found + later >= _needed_overlap(size_a, size_b)
 
 
+def _found_pairs(pairs: DataFrame) -> DataFrame:
+    """Add up common shingles of pairs (a, b with set_key and size)."""
+    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("found")))
+
+
 def _counted_pairs(pairs: DataFrame) -> DataFrame:
     """Add up common shingles of pairs (a, b with set_key and size) and drop hopeless ones."""
-    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("found"))
+    return (_found_pairs(pairs)
             .where(_can_be_similar(F.col("a.size"), F.col("b.size"), F.col("found")))
             .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"), "found"))
 
@@ -158,7 +165,8 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
 
     The hub is the set with the largest share of its first shingles in other
     sets, too. Among edited copies of one text that is the least edited one,
-    which is the most similar to the others.
+    which is the most similar to the others. Pairs only decide which sets are
+    compared as a block, so edited copies need not be similar enough to it.
     """
     common = shared.groupBy("set_key").agg(F.count(F.lit(1)).alias("common"))
     if small_enough(common):
@@ -169,8 +177,11 @@ def _hub_pairs(shared: DataFrame) -> DataFrame:
         .alias("rank"))
     alike = Window.partitionBy("shingle", F.floor(F.log(100 / PERCENT, F.col("size"))))
     hubs = ranked.select("a", F.max("rank").over(alike).alias("hub"))
-    return _counted_pairs(hubs.where(F.col("a.set_key") != F.col("hub.set_key"))
-                          .select("a", F.struct("hub.set_key", "hub.size").alias("b")))
+    pairs = (hubs.where(F.col("a.set_key") != F.col("hub.set_key"))
+             .select("a", F.struct("hub.set_key", "hub.size").alias("b")))
+    return (_found_pairs(pairs)
+            .where(F.col("found") * BLOCK_ONE_IN >= _first_shingles(F.least("a.size", "b.size")))
+            .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"), "found"))
 
 
 def _block_overlaps(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -7,10 +7,23 @@ them on purpose, and the conflict reports below say where that happens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.schemas import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from retentio.sources.tables import rows_with_keys, stored_copy
+
+
+def header_fingerprint() -> list[Column]:
+    """Two 64-bit hashes, header_a and header_b, of the order header columns after id and order date."""
+    # Hashes pass over NULLs, so each column is followed by whether it is one.
+    rest = [part for c in ORDER_COLUMNS[2:] for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*rest).alias("header_a"), F.xxhash64(F.lit(1), *reversed(rest)).alias("header_b")]
+
+
+def order_headers(staged: DataFrame) -> DataFrame:
+    """Distinct order headers as id, dates and fingerprint, for checks that needn't show the address."""
+    return staged.select("order_id", "order_date", "ship_date", *header_fingerprint()).distinct()
 
 
 def extract_orders(staged: DataFrame) -> DataFrame:
@@ -68,8 +81,15 @@ def grain_audit(orders: DataFrame, customers: DataFrame, products: DataFrame,
 
 
 def order_header_conflicts(orders: DataFrame) -> DataFrame:
-    """Order ids with more than one header row, and their distinct dates."""
-    return (orders.filter(F.col("order_id").isNotNull())
+    """Order ids with more than one header row, and their distinct dates.
+
+    Dates are only compared for orders that may have several headers.
+    """
+    headers = stored_copy(orders.filter(F.col("order_id").isNotNull())
+                          .select(F.xxhash64("order_id").alias("_order"), "order_id", "order_date", "ship_date"))
+    several = stored_copy(headers.groupBy("_order").agg(F.count(F.lit(1)).alias("n"))
+                          .filter(F.col("n") > 1).select("_order"))
+    return (rows_with_keys(headers, several, "_order")
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("header_rows"),
                  F.count_distinct("order_date").alias("order_dates"),

@@ -151,7 +151,7 @@ def grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with more than one header row."""
-    return entities.order_header_conflicts(warehouse(spark, data_dir).orders)
+    return entities.order_header_conflicts(entities.order_headers(warehouse(spark, data_dir).staged))
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

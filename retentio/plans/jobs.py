@@ -22,7 +22,9 @@ from retentio.operators import customers as cust
 from retentio.plans.warehouse import Warehouse, layer_row_counts
 from retentio.schemas import RAW_COLUMNS
 from retentio.sources import csv_export
-from retentio.sources.tables import checkpointed, read_table, save_table, warehouse_path
+from retentio.sources.tables import (
+    checkpointed, read_table, rows_with_keys, save_table, stored_copy, warehouse_path,
+)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,13 @@ def preview_staged_lines(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line contents delivered more than once, with copies and batches."""
+    # A hash tells which lines may have copies, so the others never travel.
     # Copies of one line within a batch are combined on each task before the
-    # first shuffle, so a line repeated many times never travels whole.
-    raw = order_lines(spark, data_dir)
+    # first shuffle, so neither does a line repeated many times.
+    hashed = order_lines(spark, data_dir).withColumn("_line", F.xxhash64(*RAW_COLUMNS))
+    repeated = stored_copy(hashed.groupBy("_line").agg(F.count(F.lit(1)).alias("n"))
+                           .filter(F.col("n") > 1).select("_line"))
+    raw = rows_with_keys(hashed, repeated, "_line")
     per_batch = raw.groupBy(*RAW_COLUMNS, "batch_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("loaded_at"))
     per_line = per_batch.groupBy(*RAW_COLUMNS).agg(

@@ -24,7 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.schemas import DISCOUNT_AMOUNT_TYPE, ORDER_COLUMNS, REVENUE_TYPE, TOTALS_COLUMNS
+from retentio.operators.entities import header_fingerprint
+from retentio.schemas import DISCOUNT_AMOUNT_TYPE, REVENUE_TYPE, TOTALS_COLUMNS
 
 
 def _keyed_lines(staged: DataFrame) -> DataFrame:
@@ -44,13 +45,16 @@ def _finish(df: DataFrame) -> DataFrame:
 def order_line_groups(staged: DataFrame) -> DataFrame:
     """Lines of orders added up by customer, product and order header: all that the totals need.
 
+    The totals only count an order's headers, so a header's other columns are
+    carried as a 128-bit fingerprint.
+
     Aggregation is partial on every task before the shuffle, so an order
     holding a large share of all lines (or many identical copies of one line)
     is combined where it is read. Lines without an order id pair with nothing
     and are left out.
     """
     return (staged.filter(F.col("order_id").isNotNull())
-            .groupBy("customer_id", "product_id", *ORDER_COLUMNS)
+            .groupBy("customer_id", "product_id", "order_id", "order_date", *header_fingerprint())
             .agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s_sales"),
                  F.sum("quantity").alias("s_quantity"),
                  F.sum(F.col("sales") * F.col("discount")).alias("s_discount"),
@@ -74,7 +78,7 @@ def order_totals(staged: DataFrame, reuse: Callable[[DataFrame], DataFrame] = la
                          F.sum(F.col("n") * F.col("s_quantity")).alias("x_quantity"),
                          F.sum(F.col("n") * F.col("s_discount")).alias("x_discount"),
                          F.sum(F.col("n") * F.col("s_profit")).alias("x_profit")))
-    headers = (groups.select(*ORDER_COLUMNS).distinct()
+    headers = (groups.select("order_id", "order_date", "header_a", "header_b").distinct()
                .groupBy("order_id", "order_date")
                .agg(F.count(F.lit(1)).alias("m")))
     joined = per_customer.join(headers, "order_id").select(

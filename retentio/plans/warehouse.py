@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retentio.operators import customers as cust
 from retentio.operators import entities, facts, staging, totals
 from retentio.schemas import RAW_COLUMNS
-from retentio.sources.tables import checkpointed, save_table
+from retentio.sources.tables import save_table, stored_copy
 
 # Stored tables of a full build, in dependency order.
 LAYER_NAMES = [
@@ -49,14 +49,14 @@ class Warehouse:
         self._stored: dict[str, DataFrame] = {}
 
     def _reuse(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a layer that later plans read more than once.
+        """Store a layer that later plans read more than once.
 
         Order totals feed both levels of the fact sequencing, and facts feed
         the anchor, dimension and summary; without this each reader would
-        recompute them from the raw lines. The checkpoint is written to the
+        recompute them from the raw lines. The copy is written to the
         shared checkpoint folder, so it survives the loss of an executor.
         """
-        return checkpointed(df) if self.materialize else df
+        return stored_copy(df) if self.materialize else df
 
     def _layer(self, name: str, build) -> DataFrame:
         stored = self._stored.get(name)

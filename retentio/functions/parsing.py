@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+_DATE_SHAPE = r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})$"
 _INT_SHAPE = r"^[+-]?[0-9]+$"
-_AMOUNT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Rounding half away from zero to two places only depends on the third
 # decimal digit, so longer fractions are cut to three digits before the cast.
-_AMOUNT_HEAD = r"^([+-]?[0-9]+(\.[0-9]{1,3})?)"
+_AMOUNT_SHAPE = r"^([+-]?[0-9]+(?:\.[0-9]{1,3})?)[0-9]*$"
 
 
 # Characters counted as white space around a value.
@@ -33,8 +32,9 @@ def parse_day_month_year(c: Column) -> Column:
     Day and month take one or two digits, the year four. Impossible dates
     such as 31-02-2022 and every other form give NULL.
     """
-    s = F.translate(strip_blanks(c), "/.", "--")
-    return F.when(s.rlike(_DATE_SHAPE), F.try_to_date(s, "d-M-yyyy"))
+    s = strip_blanks(c)
+    # Casting year-month-day text is much faster than parsing by a pattern.
+    return F.when(s.rlike(_DATE_SHAPE), F.regexp_replace(s, _DATE_SHAPE, "$3-$2-$1").try_cast("date"))
 
 
 def parse_int(c: Column) -> Column:
@@ -49,13 +49,9 @@ def parse_amount(c: Column, precision: int, limit: int) -> Column:
     Thousands separators, percent signs, exponents and 'NaN' give NULL, and
     so does a rounded magnitude of `limit` or more.
     """
-    s = strip_blanks(c)
-    head = F.regexp_extract(s, _AMOUNT_HEAD, 1).try_cast("decimal(38,3)")
-    rounded = F.round(head, 2)
-    return F.when(
-        s.rlike(_AMOUNT_SHAPE) & (F.abs(rounded) < F.lit(limit)),
-        rounded.cast(f"decimal({precision},2)"),
-    )
+    head = F.regexp_extract(strip_blanks(c), _AMOUNT_SHAPE, 1).try_cast("decimal(18,3)")
+    rounded = head.try_cast(f"decimal({precision},2)")
+    return F.when(F.abs(rounded) < F.lit(limit), rounded)
 
 
 # How each typed staging column is parsed from its text.

@@ -11,8 +11,10 @@ sums instead, which gives the same numbers exactly:
 
 where m counts the header rows of order o with date d, n counts customer c's
 lines of o with product p, and S sums the measure over all lines of o with p.
-Every join below is on order_id, whose groups are small, and every input to
-a join is already aggregated.
+Most orders have one customer and one header. There m is 1 and every product
+has a single group of lines, so the total is the sum of n * S over those
+groups. Only the other orders need the joins, which are on order_id, whose
+groups are small, and between inputs that are already aggregated.
 
 `order_totals_by_line` is the corrected mode: every line counts once.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators.entities import header_fingerprint
 from retentio.schemas import DISCOUNT_AMOUNT_TYPE, REVENUE_TYPE, TOTALS_COLUMNS
+from retentio.sources.tables import checkpointed, rows_with_keys
 
 
 def _keyed_lines(staged: DataFrame) -> DataFrame:
@@ -61,34 +64,52 @@ def order_line_groups(staged: DataFrame) -> DataFrame:
                  F.sum("profit").alias("s_profit")))
 
 
+_MEASURES = {"order_revenue": "s_sales", "total_quantity": "s_quantity",
+             "discount_amount": "s_discount", "profit": "s_profit"}
+
+
+def _mixed_orders(groups: DataFrame) -> DataFrame:
+    """Hashes (`_order`) of the orders that name several customers or headers."""
+    owner = [F.col("customer_id"), F.col("customer_id").isNull(), F.col("order_date"),
+             F.col("order_date").isNull(), F.col("header_a"), F.col("header_b")]
+    hashed = groups.select("_order", F.xxhash64(*owner).alias("a"),
+                           F.xxhash64(F.lit(1), *reversed(owner)).alias("b"))
+    return (hashed.groupBy("_order")
+            .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in "ab" for f in (F.min, F.max)])
+            .filter((F.col("min_a") != F.col("max_a")) | (F.col("min_b") != F.col("max_b")))
+            .select("_order"))
+
+
 def order_totals(staged: DataFrame, reuse: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Order totals with the header and item fan-out of the classic join.
 
     Line counts, item sums and header counts all come from one table of line
     groups. `reuse` may store it, so that the lines are read and parsed once.
     """
-    groups = reuse(order_line_groups(staged))
+    groups = reuse(order_line_groups(staged)).withColumn("_order", F.xxhash64("order_id"))
+    mixed = checkpointed(_mixed_orders(groups))
+    plain = (rows_with_keys(groups, mixed, "_order", "left_anti")
+             .filter(F.col("product_id").isNotNull())
+             .groupBy("customer_id", "order_id", "order_date")
+             .agg(*[F.sum(F.col("n") * F.col(s)).alias(total) for total, s in _MEASURES.items()]))
+    return _finish(plain).unionByName(_finish(_joined_totals(rows_with_keys(groups, mixed, "_order"))))
+
+
+def _joined_totals(groups: DataFrame) -> DataFrame:
+    """Totals of orders with any number of customers and headers."""
     lines = groups.filter(F.col("product_id").isNotNull())
     item_sums = lines.groupBy("order_id", "product_id").agg(
-        *[F.sum(c).alias(c) for c in ("s_sales", "s_quantity", "s_discount", "s_profit")])
-    line_counts = lines.groupBy("customer_id", "order_id", "product_id").agg(F.sum("n").alias("n"))
-    per_customer = (line_counts.join(item_sums, ["order_id", "product_id"])
+        *[F.sum(s).alias(s) for s in _MEASURES.values()])
+    per_customer = (lines.select("customer_id", "order_id", "product_id", "n")
+                    .join(item_sums, ["order_id", "product_id"])
                     .groupBy("customer_id", "order_id")
-                    .agg(F.sum(F.col("n") * F.col("s_sales")).alias("x_sales"),
-                         F.sum(F.col("n") * F.col("s_quantity")).alias("x_quantity"),
-                         F.sum(F.col("n") * F.col("s_discount")).alias("x_discount"),
-                         F.sum(F.col("n") * F.col("s_profit")).alias("x_profit")))
+                    .agg(*[F.sum(F.col("n") * F.col(s)).alias(s) for s in _MEASURES.values()]))
     headers = (groups.select("order_id", "order_date", "header_a", "header_b").distinct()
                .groupBy("order_id", "order_date")
                .agg(F.count(F.lit(1)).alias("m")))
-    joined = per_customer.join(headers, "order_id").select(
+    return per_customer.join(headers, "order_id").select(
         "customer_id", "order_id", "order_date",
-        (F.col("m") * F.col("x_sales")).alias("order_revenue"),
-        (F.col("m") * F.col("x_quantity")).alias("total_quantity"),
-        (F.col("m") * F.col("x_discount")).alias("discount_amount"),
-        (F.col("m") * F.col("x_profit")).alias("profit"),
-    )
-    return _finish(joined)
+        *[(F.col("m") * F.col(s)).alias(total) for total, s in _MEASURES.items()])
 
 
 def order_totals_by_line(staged: DataFrame) -> DataFrame:

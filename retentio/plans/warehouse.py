@@ -46,6 +46,7 @@ class Warehouse:
         self.as_of = as_of
         self.use_anchor = use_anchor
         self.materialize = materialize
+        self._building = False
         self._stored: dict[str, DataFrame] = {}
 
     def _reuse(self, df: DataFrame) -> DataFrame:
@@ -56,7 +57,11 @@ class Warehouse:
         recompute them from the raw lines. The copy is written to the
         shared checkpoint folder, so it survives the loss of an executor.
         """
-        return stored_copy(df) if self.materialize else df
+        return stored_copy(df) if self.materialize and not self._building else df
+
+    def _reuse_within_layer(self, df: DataFrame) -> DataFrame:
+        """Store a step that its own layer reads more than once, also while a build stores the layers."""
+        return stored_copy(df) if self.materialize or self._building else df
 
     def _layer(self, name: str, build) -> DataFrame:
         stored = self._stored.get(name)
@@ -88,7 +93,7 @@ class Warehouse:
         def build():
             if self.count_lines_once:
                 return totals.order_totals_by_line(self.staged)
-            return totals.order_totals(self.staged, self._reuse)
+            return totals.order_totals(self.staged, self._reuse_within_layer)
         stored = self._stored.get("order_totals")
         return stored if stored is not None else self._reuse(build())
 
@@ -136,8 +141,8 @@ class Warehouse:
             "dim_customers": lambda: self.dimension,
             "behavior_summary": lambda: self.summary,
         }
-        # Stored layers are read back, so no checkpoint is needed meanwhile.
-        materialize, self.materialize = self.materialize, False
+        # Stored layers are read back, so they need no other copy meanwhile.
+        self._building = True
         for wave in _BUILD_WAVES:
             self._forget_derived()
             frames = {name: makers[name]() for name in wave}
@@ -149,7 +154,7 @@ class Warehouse:
             if "raw_lines" in stored and not [c for c in self.raw.columns
                                               if c not in RAW_COLUMNS]:
                 self.raw = stored["raw_lines"]
-        self.materialize = materialize
+        self._building = False
         self._forget_derived()
         return {name: self._stored[name] for name in LAYER_NAMES}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raw_lines import lines_frame
 from retentio.functions.parsing import parse_amount, parse_day_month_year, parse_int
-from retentio.operators import insights, staging
+from retentio.operators import insights, staging, totals
 from retentio.plans.warehouse import Warehouse
 
 
@@ -111,3 +111,11 @@ def test_header_only_input(spark):
     assert insights.one_time_buyers(wh.summary).first()[0] == 0
     assert wh.anchor.first()[0] is None
     assert wh.facts.count() == 0
+
+
+def test_only_orders_with_several_customers_or_headers_need_the_joins(spark):
+    raw = lines_frame(spark, [line(), line(product="P2"), line(order="O2"), line(order="O2", customer="C2"),
+                              line(order="O3"), line(order="O3", ship="04-01-2020")])
+    groups = totals.order_line_groups(staging.stage_lines(raw)).withColumn("_order", F.xxhash64("order_id"))
+    mixed = groups.join(totals._mixed_orders(groups), "_order", "left_semi")
+    assert {r.order_id for r in mixed.collect()} == {"O2", "O3"}

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_SHAPE = r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})$"
+# The second branch takes any other text whole and leaves the three groups empty.
+_DATE_OR_ANY = r"(?s)^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})$|^.*"
 _INT_SHAPE = r"^[+-]?[0-9]+$"
-# Rounding half away from zero to two places only depends on the third
-# decimal digit, so longer fractions are cut to three digits before the cast.
-_AMOUNT_SHAPE = r"^([+-]?[0-9]+(?:\.[0-9]{1,3})?)[0-9]*$"
+_AMOUNT_SHAPE = r"^([+-]?[0-9]+(?:\.[0-9]+)?)$"
 
 
 # Characters counted as white space around a value.
@@ -32,9 +31,8 @@ def parse_day_month_year(c: Column) -> Column:
     Day and month take one or two digits, the year four. Impossible dates
     such as 31-02-2022 and every other form give NULL.
     """
-    s = strip_blanks(c)
-    # Casting year-month-day text is much faster than parsing by a pattern.
-    return F.when(s.rlike(_DATE_SHAPE), F.regexp_replace(s, _DATE_SHAPE, "$3-$2-$1").try_cast("date"))
+    # Casting year-month-day text is much faster than parsing by a pattern. Other text becomes "--", which is no date.
+    return F.regexp_replace(strip_blanks(c), _DATE_OR_ANY, "$3-$2-$1").try_cast("date")
 
 
 def parse_int(c: Column) -> Column:
@@ -49,8 +47,10 @@ def parse_amount(c: Column, precision: int, limit: int) -> Column:
     Thousands separators, percent signs, exponents and 'NaN' give NULL, and
     so does a rounded magnitude of `limit` or more.
     """
-    head = F.regexp_extract(strip_blanks(c), _AMOUNT_SHAPE, 1).try_cast("decimal(18,3)")
-    rounded = head.try_cast(f"decimal({precision},2)")
+    # The cast rounds once, from all digits, and gives NULL for the empty text that other forms leave.
+    rounded = F.regexp_extract(strip_blanks(c), _AMOUNT_SHAPE, 1).try_cast(f"decimal({precision},2)")
+    if limit >= 10 ** (precision - 2):
+        return rounded  # The type holds no larger amount. Comparing would parse the text twice.
     return F.when(F.abs(rounded) < F.lit(limit), rounded)
 
 

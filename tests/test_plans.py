@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from retentio.functions.parsing import STAGED_PARSERS
 from retentio.operators import insights, staging, totals
 from retentio.plans import jobs
 from retentio.sources.tables import checkpointed
@@ -22,6 +25,13 @@ def test_scans_read_only_needed_columns(spark, sample_dir):
     assert "ReadSchema: struct<order_date:string,sales:string>" in plan
 
 
+def test_staging_matches_each_value_once(spark, sample_dir):
+    lines = jobs.order_lines(spark, sample_dir)
+    for column, parse in STAGED_PARSERS.items():
+        plan = _plan(lines.select(parse(F.col(column)).alias("value")))
+        assert plan.count("regexp_") + plan.count("RLIKE") == 1, column
+
+
 def test_warehouse_layers_stay_in_the_jvm(spark, sample_dir):
     w = jobs.warehouse(spark, sample_dir, materialize=False)
     for df in (w.staged, w.totals, w.facts, w.summary, w.dimension):

@@ -22,8 +22,9 @@ groups are small, and between inputs that are already aggregated.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.operators.entities import header_fingerprint
@@ -35,13 +36,33 @@ def _keyed_lines(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
 
 
+def _hundredths(column: str) -> Column:
+    return (F.col(column) * 100).cast("bigint")
+
+
+def _measure_sums() -> dict[str, Column]:
+    """Sums of the four measures of the lines, as whole numbers.
+
+    Sales and profit are in hundredths, the discount amount in ten-thousandths.
+    Whole numbers add up faster than decimals of 20 digits and take less room
+    in a shuffle. They hold the sum of 900 million of the largest amounts.
+    """
+    return {"sales": F.sum(_hundredths("sales")), "quantity": F.sum("quantity"),
+            "discount": F.sum(_hundredths("sales") * _hundredths("discount")),
+            "profit": F.sum(_hundredths("profit"))}
+
+
 def _finish(df: DataFrame) -> DataFrame:
+    """Order totals from measures in whole numbers."""
+    def amount(column: str, unit: str) -> Column:
+        return F.col(column).cast("decimal(38,0)") * F.lit(Decimal(unit))
+
     return df.select(
         "customer_id", "order_id", "order_date",
-        F.col("order_revenue").cast(REVENUE_TYPE).alias("order_revenue"),
+        amount("order_revenue", "0.01").cast(REVENUE_TYPE).alias("order_revenue"),
         F.col("total_quantity").cast("bigint").alias("total_quantity"),
-        F.col("discount_amount").cast(DISCOUNT_AMOUNT_TYPE).alias("discount_amount"),
-        F.col("profit").cast(REVENUE_TYPE).alias("profit"),
+        amount("discount_amount", "0.0001").cast(DISCOUNT_AMOUNT_TYPE).alias("discount_amount"),
+        amount("profit", "0.01").cast(REVENUE_TYPE).alias("profit"),
     )
 
 
@@ -58,26 +79,26 @@ def order_line_groups(staged: DataFrame) -> DataFrame:
     """
     return (staged.filter(F.col("order_id").isNotNull())
             .groupBy("customer_id", "product_id", "order_id", "order_date", *header_fingerprint())
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s_sales"),
-                 F.sum("quantity").alias("s_quantity"),
-                 F.sum(F.col("sales") * F.col("discount")).alias("s_discount"),
-                 F.sum("profit").alias("s_profit")))
+            .agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"s_{name}") for name, s in _measure_sums().items()]))
 
 
 _MEASURES = {"order_revenue": "s_sales", "total_quantity": "s_quantity",
              "discount_amount": "s_discount", "profit": "s_profit"}
 
 
+def _times_lines(measure: str) -> Column:
+    # Many copies of a line multiply to more than a bigint holds.
+    return F.col("n") * (F.col(measure) if measure == "s_quantity" else F.col(measure).cast("decimal(19,0)"))
+
+
 def _mixed_orders(groups: DataFrame) -> DataFrame:
     """Hashes (`_order`) of the orders that name several customers or headers."""
     owner = [F.col("customer_id"), F.col("customer_id").isNull(), F.col("order_date"),
              F.col("order_date").isNull(), F.col("header_a"), F.col("header_b")]
-    hashed = groups.select("_order", F.xxhash64(*owner).alias("a"),
-                           F.xxhash64(F.lit(1), *reversed(owner)).alias("b"))
-    return (hashed.groupBy("_order")
-            .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in "ab" for f in (F.min, F.max)])
-            .filter((F.col("min_a") != F.col("max_a")) | (F.col("min_b") != F.col("max_b")))
-            .select("_order"))
+    # One hash is enough here, as only the few owners of one order are compared.
+    return (groups.select("_order", F.xxhash64(*owner).alias("owner")).groupBy("_order")
+            .agg(F.min("owner").alias("least"), F.max("owner").alias("greatest"))
+            .filter(F.col("least") != F.col("greatest")).select("_order"))
 
 
 def order_totals(staged: DataFrame, reuse: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
@@ -91,7 +112,7 @@ def order_totals(staged: DataFrame, reuse: Callable[[DataFrame], DataFrame] = la
     plain = (rows_with_keys(groups, mixed, "_order", "left_anti")
              .filter(F.col("product_id").isNotNull())
              .groupBy("customer_id", "order_id", "order_date")
-             .agg(*[F.sum(F.col("n") * F.col(s)).alias(total) for total, s in _MEASURES.items()]))
+             .agg(*[F.sum(_times_lines(s)).alias(total) for total, s in _MEASURES.items()]))
     return _finish(plain).unionByName(_finish(_joined_totals(rows_with_keys(groups, mixed, "_order"))))
 
 
@@ -103,7 +124,7 @@ def _joined_totals(groups: DataFrame) -> DataFrame:
     per_customer = (lines.select("customer_id", "order_id", "product_id", "n")
                     .join(item_sums, ["order_id", "product_id"])
                     .groupBy("customer_id", "order_id")
-                    .agg(*[F.sum(F.col("n") * F.col(s)).alias(s) for s in _MEASURES.values()]))
+                    .agg(*[F.sum(_times_lines(s)).alias(s) for s in _MEASURES.values()]))
     headers = (groups.select("order_id", "order_date", "header_a", "header_b").distinct()
                .groupBy("order_id", "order_date")
                .agg(F.count(F.lit(1)).alias("m")))
@@ -114,13 +135,9 @@ def _joined_totals(groups: DataFrame) -> DataFrame:
 
 def order_totals_by_line(staged: DataFrame) -> DataFrame:
     """Order totals in which every staged line with both ids counts once."""
-    agg = _keyed_lines(staged).groupBy("customer_id", "order_id", "order_date").agg(
-        F.sum("sales").alias("order_revenue"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum(F.col("sales") * F.col("discount")).alias("discount_amount"),
-        F.sum("profit").alias("profit"),
-    )
-    return _finish(agg)
+    sums = _measure_sums()
+    return _finish(_keyed_lines(staged).groupBy("customer_id", "order_id", "order_date").agg(
+        *[sums[s.removeprefix("s_")].alias(total) for total, s in _MEASURES.items()]))
 
 
 def fanout_inflation_report(joined: DataFrame, by_line: DataFrame) -> DataFrame:

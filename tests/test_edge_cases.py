@@ -119,3 +119,11 @@ def test_only_orders_with_several_customers_or_headers_need_the_joins(spark):
     groups = totals.order_line_groups(staging.stage_lines(raw)).withColumn("_order", F.xxhash64("order_id"))
     mixed = groups.join(totals._mixed_orders(groups), "_order", "left_semi")
     assert {r.order_id for r in mixed.collect()} == {"O2", "O3"}
+
+
+def test_many_copies_of_a_large_line_multiply_exactly(spark):
+    # Made up for the test: 40,000 copies, whose total in hundredths passes 64 bits.
+    copies = 40_000
+    raw = lines_frame(spark, [line(sales="99999999.99")]).crossJoin(spark.range(copies).select())
+    total = totals.order_totals(staging.stage_lines(raw)).collect()
+    assert [t.order_revenue for t in total] == [copies * copies * Decimal("99999999.99")]

@@ -55,3 +55,10 @@ def test_order_totals_read_the_lines_once(spark, sample_dir):
     plan = _plan(totals.order_totals(staged, lambda groups: stored.append(groups) or checkpointed(groups)))
     assert "FileScan" not in plan and len(stored) == 1
     assert _plan(stored[0]).split("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_line_measures_are_added_up_as_whole_numbers(spark, sample_dir):
+    groups = totals.order_line_groups(jobs.warehouse(spark, sample_dir).staged)
+    assert {kind for name, kind in groups.dtypes if name.startswith("s_")} == {"bigint"}
+    aggregates = [line for line in _plan(groups).splitlines() if "HashAggregate" in line]
+    assert aggregates and not any("decimal(20,2)" in line for line in aggregates)

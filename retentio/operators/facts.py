@@ -20,7 +20,7 @@ the sequence is built in two levels:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.operators.ranking import global_rank
@@ -33,14 +33,20 @@ _NO_DAY = 2**31 - 1  # day key of undated orders: after every real date
 
 
 def _with_keys(totals: DataFrame) -> DataFrame:
+    """The totals with customer and date as keys without NULLs, which `_from_keys` turns back."""
     return totals.select(
-        *TOTALS_COLUMNS,
+        *[c for c in TOTALS_COLUMNS if c not in _from_keys()],
         F.coalesce("customer_id", F.lit("")).alias("_ck"),
         F.col("customer_id").isNull().alias("_cn"),
         F.coalesce(F.unix_date("order_date"), F.lit(_NO_DAY)).alias("_dk"),
     )
 
 
+def _from_keys() -> dict[str, Column]:
+    return {"customer_id": F.when(~F.col("_cn"), F.col("_ck")),
+            "order_date": F.when(F.col("_dk") != _NO_DAY, F.date_from_unix_date("_dk"))}
+
+
 def _numbered_in_day(keyed: DataFrame, group_rows: int) -> DataFrame:
     """Add `_rn`, the place of each order among its customer's orders of the day."""
     day = ["_ck", "_cn", "_dk"]
@@ -60,22 +66,21 @@ def sequence_orders(totals: DataFrame, group_rows: int = GROUP_ROWS) -> DataFram
     """Add order_number, days_since_last_order and is_first_order to order totals."""
     local = _numbered_in_day(_with_keys(totals), group_rows)
 
-    days = local.groupBy("_ck", "_cn", "_dk").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("order_date").alias("_day"))
+    days = local.groupBy("_ck", "_cn", "_dk").agg(F.count(F.lit(1)).alias("_n"))
     by_day = Window.partitionBy("_ck", "_cn").orderBy("_dk")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(
         "_ck", "_cn", "_dk",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.lag("_day").over(by_day).alias("_prev_day"),
+        F.lag("_dk").over(by_day).alias("_prev_day"),
     )
 
     joined = local.join(offsets, ["_ck", "_cn", "_dk"])
-    gap = F.when(F.col("_rn") == 1, F.datediff("order_date", "_prev_day")).otherwise(
-        F.datediff("order_date", "order_date"))
+    restored = _from_keys()
+    gap = F.when(F.col("_dk") != _NO_DAY, F.when(F.col("_rn") == 1, F.col("_dk") - F.col("_prev_day")).otherwise(0))
     number = (F.col("_offset") + F.col("_rn")).cast("bigint")
     return joined.select(
-        *TOTALS_COLUMNS,
+        *[restored[c].alias(c) if c in restored else F.col(c) for c in TOTALS_COLUMNS],
         number.alias("order_number"),
         gap.cast("int").alias("days_since_last_order"),
         (number == 1).alias("is_first_order"),

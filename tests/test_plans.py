@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from retentio.functions.parsing import STAGED_PARSERS
-from retentio.operators import insights, staging, totals
+from retentio.operators import facts, insights, staging, totals
 from retentio.plans import jobs
 from retentio.sources.tables import checkpointed
 
@@ -62,3 +62,10 @@ def test_line_measures_are_added_up_as_whole_numbers(spark, sample_dir):
     assert {kind for name, kind in groups.dtypes if name.startswith("s_")} == {"bigint"}
     aggregates = [line for line in _plan(groups).splitlines() if "HashAggregate" in line]
     assert aggregates and not any("decimal(20,2)" in line for line in aggregates)
+
+
+def test_fact_windows_sort_each_key_once(spark, sample_dir):
+    plan = _plan(facts.sequence_orders(jobs.warehouse(spark, sample_dir, materialize=False).totals))
+    windows = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert windows and not any("customer_id" in line or "order_date" in line for line in windows)
+    assert not {"customer_id", "order_date"} & set(facts._with_keys(jobs.warehouse(spark, sample_dir).totals).columns)
